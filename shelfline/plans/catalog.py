@@ -184,3 +184,12 @@ def category_paths(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaned_raw(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
     return clean_columns(read_raw(spark, base_dir, store))
+
+
+# Reference SQL over the input tables, used by tests to check read_mapping.
+READ_MAPPING_SQL = """
+SELECT 'genre' AS lookup, genre_key AS key, arg_max(genre_path, line_no) AS value
+FROM genre_lookup GROUP BY genre_key
+UNION ALL
+SELECT 'format', format_key, arg_max(format_value, line_no) FROM format_lookup GROUP BY format_key
+"""

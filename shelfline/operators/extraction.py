@@ -114,6 +114,43 @@ def listing_coordinates(url: Column, store: Column) -> tuple[Column, Column]:
     return year, page
 
 
+def trim_pages(facts: DataFrame, full_page: int = 40, max_page: int = 10000) -> DataFrame:
+    """Pages kept by the crawlers' stop rules.
+
+    ``facts``: page_id, store, kind, year, page, cards, items, no_products.
+    Store L, per year: pages up to and including the first with fewer than
+    ``full_page`` items, that page dropped if it says "no products"; before
+    2000 only page 1.  Store B listing: pages up to ``max_page``.  Store B
+    best-sellers: pages before the first page without cards.  Pages are
+    ordered by page, then page_id; pages without a number are dropped.
+
+    Stops are found by aggregation (the first short or empty page of each
+    group), not by a window, so no group of pages has to sit in one task."""
+    facts = facts.where(F.col("page").isNotNull())
+    order = F.struct("page", "page_id")
+
+    l_pages = facts.where((F.col("store") == "L") & (F.col("kind") == "listing"))
+    first_short = l_pages.where(F.col("items") < full_page).groupBy(F.col("year").alias("_year")).agg(
+        F.min(F.struct("page", "page_id", "no_products")).alias("_stop"))
+    l_join = l_pages.join(first_short, l_pages["year"].eqNullSafe(first_short["_year"]), "left")
+    stop = F.struct(F.col("_stop.page"), F.col("_stop.page_id"))
+    l_keep = (
+        (F.col("_stop").isNull() | (order < stop) | ((order == stop) & ~F.col("_stop.no_products")))
+        & (F.coalesce(F.col("year") >= 2000, F.lit(True)) | (F.col("page") == 1))
+    )
+    l_kept = l_join.where(l_keep)
+
+    b_listing = facts.where((F.col("store") == "B") & (F.col("kind") == "listing") & (F.col("page") <= max_page))
+
+    ranked = facts.where((F.col("store") == "B") & (F.col("kind") == "ranked"))
+    first_empty = ranked.where(F.col("cards") == 0).agg(F.min(order).alias("_stop"), F.lit(1).alias("_k"))
+    r_kept = ranked.withColumn("_k", F.lit(1)).join(F.broadcast(first_empty), "_k", "left").where(
+        F.col("_stop").isNull() | (order < F.col("_stop")))
+
+    cols = ["page_id", "store", "year", "page"]
+    return l_kept.select(*cols).unionByName(b_listing.select(*cols)).unionByName(r_kept.select(*cols))
+
+
 def display_title(author: Column, name: Column) -> Column:
     """'author: name', or just the name when there is no author."""
     return F.when(nonempty(author).isNull(), name).otherwise(F.concat_ws(": ", author, name))

@@ -80,34 +80,8 @@ def _page_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trim_pagination(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Listing pages a crawler visits before its stop conditions.
-
-    Stops are found by aggregation (the first short or empty page of each
-    group), not by a window, so no group of pages has to sit in one task."""
-    facts = _page_facts(spark, base_dir).where(F.col("page").isNotNull())
-    order = F.struct("page", "page_id")
-
-    l_pages = facts.where((F.col("store") == "L") & (F.col("kind") == "listing"))
-    first_short = l_pages.where(F.col("items") < FULL_LISTING_PAGE).groupBy(F.col("year").alias("_year")).agg(
-        F.min(F.struct("page", "page_id", "no_products")).alias("_stop"))
-    l_join = l_pages.join(first_short, l_pages["year"].eqNullSafe(first_short["_year"]), "left")
-    stop = F.struct(F.col("_stop.page"), F.col("_stop.page_id"))
-    l_keep = (
-        (F.col("_stop").isNull() | (order < stop) | ((order == stop) & ~F.col("_stop.no_products")))
-        & (F.coalesce(F.col("year") >= 2000, F.lit(True)) | (F.col("page") == 1))
-    )
-    l_kept = l_join.where(l_keep)
-
-    b_listing = facts.where((F.col("store") == "B") & (F.col("kind") == "listing")
-                            & (F.col("page") <= MAX_LISTING_PAGE))
-
-    ranked = facts.where((F.col("store") == "B") & (F.col("kind") == "ranked"))
-    first_empty = ranked.where(F.col("cards") == 0).agg(F.min(order).alias("_stop"))
-    r_kept = ranked.join(F.broadcast(first_empty), how="left").where(
-        F.col("_stop").isNull() | (order < F.col("_stop")))
-
-    cols = ["page_id", "store", "year", "page"]
-    return l_kept.select(*cols).unionByName(b_listing.select(*cols)).unionByName(r_kept.select(*cols))
+    """Listing pages a crawler visits before its stop conditions."""
+    return X.trim_pages(_page_facts(spark, base_dir), FULL_LISTING_PAGE, MAX_LISTING_PAGE)
 
 
 def _kept_with_kind(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,3 +44,8 @@ def materialized(spark: SparkSession, name: str, base_dir: str, tables: tuple[st
         if sig is not None:
             _BUILT[key] = path
     return path
+
+
+def forget_materialized() -> None:
+    """Drop this process's record of built tables, so the next call rebuilds."""
+    _BUILT.clear()

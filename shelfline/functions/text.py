@@ -7,6 +7,7 @@ one Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -28,6 +29,11 @@ NULL_TOKENS = [
 ]
 
 
+# One anchored pattern for "empty or a null-like token": a single expression
+# instead of one comparison per token keeps plans small.
+_NULL_TOKEN_PATTERN = "^(?:" + "|".join(re.escape(t) for t in NULL_TOKENS) + ")?\\z"
+
+
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -39,8 +45,7 @@ def strip_ws(c: Column | str) -> Column:
 
 def is_null_token(c: Column | str) -> Column:
     """True when the text, exactly as given, is empty or a null-like token."""
-    c = col_of(c)
-    return (c == "") | c.isin(NULL_TOKENS)
+    return col_of(c).rlike(_NULL_TOKEN_PATTERN)
 
 
 def clean(c: Column | str) -> Column:
@@ -85,8 +90,6 @@ def match_key(c: Column | str) -> Column:
 
 def key_of_text(s: str | None) -> str | None:
     """The match key of one Python string, for tests and small helpers."""
-    import re
-
     if s is None:
         return None
     return re.sub(r"[^a-z0-9\s]", "", _strip_accents_one(s).lower())

@@ -16,7 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 1 << 20
+# Rows per bucket at most: small enough that mid-sized inputs spread over
+# many tasks, large enough that the table of bucket offsets (one row per
+# bucket) stays a few megabytes even for tens of billions of rows.
+DEFAULT_BUCKET_WIDTH = 1 << 16
 
 
 def number_rows(

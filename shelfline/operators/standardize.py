@@ -223,9 +223,13 @@ def standardize(raw: DataFrame, store: str, keep: tuple[str, ...] = (), bucket_w
         "Author_Std": match_key("Author"),
         "Publisher_Std": match_key("Publisher"),
     })
+    # Every column is final before the numbering shuffle, so the numbering
+    # stage only sorts and counts.
+    final = [clean(c).alias(c) if c in CATALOG_TEXT_COLUMNS else F.col(c)
+             for c in CATALOG_COLUMNS if c not in ("ID", "store")]
+    extra = [F.col(k).alias(f"raw_{k}") for k in keep]
+    df = df.select(*final, *extra)
     df = number_rows(df, "line_no", out_col="_no", start=id_start,
                      **({"bucket_width": bucket_width} if bucket_width else {}))
     df = df.withColumns({"ID": format_id(F.lit(store), F.col("_no")), "store": F.lit(store)})
-    out = [clean(c).alias(c) if c in CATALOG_TEXT_COLUMNS else F.col(c) for c in CATALOG_COLUMNS]
-    extra = [F.col(k).alias(f"raw_{k}") for k in keep]
-    return df.select(*out, *extra)
+    return df.select(*CATALOG_COLUMNS, *[f"raw_{k}" for k in keep])

@@ -36,7 +36,8 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this setting must name storage every executor can reach.
     Only a local-mode session without the setting gets a fresh temporary
-    folder of its own, which is then registered as the checkpoint folder.
+    folder of its own, which is then registered as the checkpoint folder
+    (the setting itself cannot change once the session runs).
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
@@ -47,9 +48,8 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs on a cluster")
     path = tempfile.mkdtemp(prefix="shelfline-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     sc.setCheckpointDir(path)
-    return path
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

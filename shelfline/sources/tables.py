@@ -97,15 +97,34 @@ SCHEMAS: dict[str, StructType] = {
 
 RAW_TABLES = {"B": "store_b_raw", "C": "store_c_raw", "L": "store_l_raw"}
 
+# Tables whose rows each carry heavy per-row work (regular expressions,
+# HTML parsing, Python-side accent folding); they are spread over all cores
+# when the files give too few splits.
+SPREAD_TABLES = {"store_b_raw", "store_c_raw", "store_l_raw", "web_pages", "feed_lines"}
 
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` spread round-robin over the session's cores, but only
+    when the scan yields fewer splits than cores.
+
+    A Parquet file written as one row group is read by one task, which would
+    leave every later per-row step on a single core.  Large inputs have many
+    files or row groups and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table from ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(df) if name in SPREAD_TABLES else df
 
 
 def read_raw(spark: SparkSession, base_dir: str, store: str) -> DataFrame:

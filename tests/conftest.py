@@ -16,9 +16,7 @@ def data_root() -> str:
 def spark():
     session = local_session(shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="shelfline-test-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfline-test-"))
     yield session
     session.stop()
 

@@ -4,8 +4,9 @@ Each title's word set gets ``bands * rows`` MinHash values computed with
 built-in hash expressions.  Titles that agree on every value of at least
 one band become candidate pairs; every candidate is then checked with the
 exact Jaccard similarity, so no reported pair is below the threshold.  With
-6 rows and 25 bands a pair at similarity 0.8 is a candidate with
-probability above 0.999.
+5 rows and 15 bands a pair at similarity 0.8 is a candidate with
+probability 1 - (1 - 0.8^5)^15 > 0.997; a pair at 0.5 with probability
+0.38, so few dissimilar pairs reach the exact check.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def word_sets(df: DataFrame, text_col: str, group_col: str) -> DataFrame:
             .withColumn("_words", words).where(F.size("_words") > 0))
 
 
-def minhash_bands(sets: DataFrame, bands: int = 25, rows: int = 6, seed: int = 17) -> DataFrame:
+def minhash_bands(sets: DataFrame, bands: int = 15, rows: int = 5, seed: int = 17) -> DataFrame:
     """Adds ``_band`` rows: one per (set, band) with the band's hash."""
     k = bands * rows
     sig = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
@@ -35,7 +36,7 @@ def minhash_bands(sets: DataFrame, bands: int = 25, rows: int = 6, seed: int = 1
 
 
 def near_duplicates(df: DataFrame, text_col: str, group_col: str, threshold: float = 0.8,
-                    bands: int = 25, rows: int = 6) -> DataFrame:
+                    bands: int = 15, rows: int = 5) -> DataFrame:
     """Pairs of different texts in the same group with word-set Jaccard
     similarity of at least ``threshold``: (group, a, b, similarity), a < b."""
     banded = minhash_bands(word_sets(df, text_col, group_col), bands, rows)

@@ -1,4 +1,7 @@
-"""Case tables for the scalar rules (one row per case)."""
+"""Case tables for the scalar rules (one row per case).
+
+Author names, titles, publishers and page snippets in these cases are made
+up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F

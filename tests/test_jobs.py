@@ -178,6 +178,18 @@ def test_components_match_union_find(spark):
     assert got == _union_find(pairs, nodes)
 
 
+def test_components_long_chain_settles_in_few_rounds(spark):
+    # a path of 256 nodes needs 255 rounds of plain neighbour propagation;
+    # with label jumping the number of rounds grows with its logarithm
+    nodes = [f"n{i:03d}" for i in range(256)]
+    order = list(reversed(nodes))
+    links = [(order[i], f"g{i}") for i in range(255)] + [(order[i + 1], f"g{i}") for i in range(255)]
+    ldf = spark.createDataFrame(links, "node string, group string")
+    labels = spark.createDataFrame([(n, n) for n in nodes], "node string, label string")
+    got = {r.node: r.component for r in connected_components(ldf, labels, max_rounds=16).collect()}
+    assert got == {n: "n000" for n in nodes}
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rnd = random.Random(11)
     vocab = [f"w{i}" for i in range(25)]

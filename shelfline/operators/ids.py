@@ -50,6 +50,32 @@ def number_rows(
     return numbered.drop("_bucket", "_offset")
 
 
+def running_offsets(
+    df: DataFrame,
+    order_col: str,
+    weight_col: str,
+    group_cols: Sequence[str] = (),
+    out_col: str = "offset",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``weight_col`` over the rows before each
+    row within its group, in ascending ``order_col`` (unique within a group).
+
+    The same bucketing as :func:`number_rows`: weights are summed per
+    bucket, the bucket table gets running offsets, and each row adds the
+    weights before it inside its bucket, so no window holds more than
+    ``bucket_width`` rows or one row per bucket of a group."""
+    groups = list(group_cols)
+    bucketed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
+    sums = bucketed.groupBy(*groups, "_bucket").agg(F.sum(weight_col).alias("_w"))
+    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*groups, "_bucket", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return bucketed.join(offsets, [*groups, "_bucket"]).withColumn(
+        out_col, F.col("_offset") + F.coalesce(F.sum(weight_col).over(inside), F.lit(0))
+    ).drop("_bucket", "_offset")
+
+
 def format_id(prefix: Column, number: Column) -> Column:
     """Prefix plus the number, zero-padded to at least four digits, never cut."""
     return F.format_string("%s%04d", prefix, number)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators import extraction as X
 from shelfline.operators.dedupe import first_per_key
+from shelfline.operators.ids import running_offsets
 from shelfline.plans.matching import matched_requests
 from shelfline.plans.materialize import materialized
 from shelfline.session import fresh_dir
@@ -91,17 +92,24 @@ def _kept_with_kind(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """1-based rank of every kept best-seller card across the whole snapshot,
-    ordered by page number, page_id and position.
+    ordered by page number (missing numbers last), page_id and position.
 
-    Cards are counted per page, the small per-page table gets running
-    offsets, and each card adds its place within its page."""
+    Cards are counted per page and the per-page counts get running offsets
+    in three bounded steps: over the distinct page numbers (one row each),
+    over the pages sharing a number (bucketed by page_id, so a number held
+    by very many pages is still split), and within each page by position."""
     kept = _kept_with_kind(spark, base_dir).where(F.col("kind") == "ranked").select("page_id", "page")
     cards = extract_ranked_cards(spark, base_dir).join(kept, "page_id")
-    per_page = cards.groupBy("page_id", "page").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.col("page").asc_nulls_last(), "page_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_page.select("page_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    per_page = cards.groupBy("page_id", "page").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_num", F.coalesce(F.col("page").cast("long"), F.lit(1 << 40)))
+    per_number = per_page.groupBy("_num").agg(F.sum("_n").alias("_total"))
+    numbers_before = Window.orderBy("_num").rowsBetween(Window.unboundedPreceding, -1)
+    number_offsets = per_number.select("_num", F.coalesce(F.sum("_total").over(numbers_before),
+                                                          F.lit(0)).alias("_number_offset"))
+    page_offsets = running_offsets(per_page, "page_id", "_n", ["_num"], "_page_offset").join(
+        number_offsets, "_num").select("page_id", (F.col("_number_offset") + F.col("_page_offset")).alias("_offset"))
     within = Window.partitionBy("page_id").orderBy("pos")
-    return cards.join(offsets, "page_id").select(
+    return cards.join(page_offsets, "page_id").select(
         "page_id", "pos", (F.col("_offset") + F.row_number().over(within)).cast("long").alias("rank"))
 
 

@@ -11,10 +11,10 @@ from shelfline.operators import matching as M
 from shelfline.operators.dedupe import first_per_key
 from shelfline.operators.extraction import trim_pages
 from shelfline.operators.graph import connected_components
-from shelfline.operators.ids import number_rows
+from shelfline.operators.ids import number_rows, running_offsets
 from shelfline.operators.mapping import map_formats, reroot_genres, map_genre_levels
 from shelfline.operators.similarity import near_duplicates
-from shelfline.plans import analysis, catalog, feeds, reports
+from shelfline.plans import analysis, catalog, feeds, pages, reports
 
 
 # ---------------------------------------------------------------- catalogue laws
@@ -84,6 +84,34 @@ def test_numbering_does_not_depend_on_partitions(spark):
         assert {r.line_no: r.row_no for r in got} == expected
 
 
+def test_running_offsets_match_prefix_sums(spark):
+    rnd = random.Random(5)
+    keys = rnd.sample(range(10**6), 2000)
+    rows = [(k, "ABC"[k % 3], rnd.randint(0, 9)) for k in keys]
+    df = spark.createDataFrame(rows, "k long, g string, w long")
+    expected = {}
+    for g in "ABC":
+        total = 0
+        for k, _, w in sorted(r for r in rows if r[1] == g):
+            expected[k] = total
+            total += w
+    for width, parts in ((64, 1), (1 << 10, 5), (1 << 30, 3)):
+        got = running_offsets(df.repartition(parts), "k", "w", ["g"], bucket_width=width).collect()
+        assert {r.k: r.offset for r in got} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_sales_rank_matches_one_global_order(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    kept = pages.trim_pagination(spark, base).select("page_id", "page")
+    cards = pages.extract_ranked_cards(spark, base).join(kept, "page_id")
+    ranked = cards.select("page_id", "pos", "page").collect()
+    ordered = sorted(ranked, key=lambda r: (r.page is None, r.page or 0, r.page_id, r.pos))
+    expected = {(r.page_id, r.pos): n + 1 for n, r in enumerate(ordered)}
+    got = {(r.page_id, r.pos): r.rank for r in pages.sales_rank(spark, base).collect()}
+    assert got == expected
+
+
 def test_trim_pages(spark):
     rows = [  # page_id, store, kind, year, page, cards, items, no_products
         (1, "L", "listing", 2010, 1, 0, 40, False), (2, "L", "listing", 2010, 2, 0, 40, False),

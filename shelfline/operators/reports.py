@@ -6,7 +6,7 @@ hot key never lands whole in one task before it is combined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.genres import LEVELS
@@ -202,3 +202,50 @@ def frequent_titles(catalog: DataFrame, share: float = 0.001) -> DataFrame:
         F.count(F.lit(1)).alias("rows")).withColumn("_k", F.lit(1))
     return counts.join(F.broadcast(total), "_k").where(F.col("rows") >= F.col("_n") * F.lit(share)).select(
         "Title_Std", "rows")
+
+
+def price_score_correlation(harmonized: DataFrame) -> DataFrame:
+    """Pearson correlations of price, score and review count per store and
+    top genre (NULL genre included).
+
+    Scores only mean something for reviewed books, so the pairs with Score
+    use rows with at least one review; every coefficient is NULL when its
+    pairs have no spread.  ``corr`` keeps running moments, so each group is
+    combined map-side whatever its size."""
+    reviewed = F.col("Reviews") > 0
+    score = F.when(reviewed, F.col("Score"))
+    price = F.col("Price")
+    reviews = F.col("Reviews").cast("double")
+
+    def corr(x: Column, y: Column) -> Column:
+        c = F.corr(x, y)
+        return F.when(~F.isnan(c), c)
+
+    return harmonized.groupBy("store", "First_Genre").agg(
+        F.count(F.lit(1)).alias("books"),
+        F.count(price).alias("priced"),
+        F.count(F.when(reviewed & price.isNotNull() & F.col("Score").isNotNull(), F.lit(1))).alias("priced_scored"),
+        corr(price, score).alias("price_score"),
+        corr(price, reviews).alias("price_reviews"),
+        corr(score, reviews).alias("score_reviews"),
+    )
+
+
+def price_bands_by_format(harmonized: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Book counts and price quartiles per store and standard cover format
+    (NULL format included).  Quartiles come from a bounded-size sketch
+    (``percentile_approx``), exact while a group has fewer distinct prices
+    than ``accuracy``."""
+    q = F.percentile_approx("Price", [0.25, 0.5, 0.75], accuracy)
+    g = harmonized.groupBy("store", "Cover_Type_Std").agg(
+        F.count(F.lit(1)).alias("books"),
+        F.count("Price").alias("priced"),
+        F.min("Price").alias("min_price"),
+        q.alias("_q"),
+        F.max("Price").alias("max_price"),
+        F.avg("Price").alias("avg_price"),
+    )
+    return g.select("store", "Cover_Type_Std", "books", "priced", "min_price",
+                    *[F.col("_q")[i].alias(c) for i, c in enumerate(["p25_price", "median_price", "p75_price"])],
+                    "max_price", "avg_price")
+

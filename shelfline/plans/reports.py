@@ -96,6 +96,16 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.approx_price_quantiles(build_catalog(spark, base_dir))
 
 
+def price_score_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How price, score and review count move together per store and top genre."""
+    return R.price_score_correlation(harmonize_catalog(spark, base_dir))
+
+
+def price_bands_by_format(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and price quartiles per store and standard cover format."""
+    return R.price_bands_by_format(harmonize_catalog(spark, base_dir))
+
+
 def frequent_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.frequent_titles(build_catalog(spark, base_dir))
 

@@ -1,5 +1,6 @@
 """Whole-table laws, brute-force comparisons and made-up edge cases."""
 
+import math
 import os
 import random
 
@@ -112,6 +113,68 @@ def test_sales_rank_matches_one_global_order(spark, folder, request):
     assert got == expected
 
 
+def _pearson(pairs):
+    n = len(pairs)
+    if n < 2:
+        return None
+    mx = sum(x for x, _ in pairs) / n
+    my = sum(y for _, y in pairs) / n
+    sxy = sum((x - mx) * (y - my) for x, y in pairs)
+    sxx = sum((x - mx) ** 2 for x, _ in pairs)
+    syy = sum((y - my) ** 2 for _, y in pairs)
+    if sxx == 0 or syy == 0:
+        return None
+    return sxy / (sxx * syy) ** 0.5
+
+
+def _close(a, b):
+    return (a is None and b is None) or (a is not None and b is not None and abs(a - b) < 1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_price_score_correlation_brute_force(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    rows = catalog.harmonize_catalog(spark, base).select("store", "First_Genre", "Price", "Score", "Reviews").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.store, r.First_Genre), []).append(r)
+    got = {(r.store, r.First_Genre): r for r in reports.price_score_correlation(spark, base).collect()}
+    assert set(got) == set(groups)
+    for k, g in groups.items():
+        scored = [r for r in g if r.Reviews is not None and r.Reviews > 0]
+        ps = [(r.Price, r.Score) for r in scored if r.Price is not None and r.Score is not None]
+        pr = [(r.Price, float(r.Reviews)) for r in g if r.Price is not None and r.Reviews is not None]
+        sr = [(r.Score, float(r.Reviews)) for r in scored if r.Score is not None]
+        out = got[k]
+        assert (out.books, out.priced, out.priced_scored) == (len(g), sum(r.Price is not None for r in g), len(ps))
+        assert _close(out.price_score, _pearson(ps)), k
+        assert _close(out.price_reviews, _pearson(pr)), k
+        assert _close(out.score_reviews, _pearson(sr)), k
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_price_bands_by_format_brute_force(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    rows = catalog.harmonize_catalog(spark, base).select("store", "Cover_Type_Std", "Price").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.store, r.Cover_Type_Std), []).append(r.Price)
+    got = {(r.store, r.Cover_Type_Std): r for r in reports.price_bands_by_format(spark, base).collect()}
+    assert set(got) == set(groups)
+    for k, prices in groups.items():
+        known = sorted(p for p in prices if p is not None)
+        out = got[k]
+        assert (out.books, out.priced) == (len(prices), len(known))
+        if not known:
+            assert out.median_price is None and out.min_price is None
+            continue
+        # the quantile is the value at 1-based rank ceil(q * n) of the sorted prices
+        at = [known[max(math.ceil(q * len(known)), 1) - 1] for q in (0.25, 0.5, 0.75)]
+        assert [out.p25_price, out.median_price, out.p75_price] == at, k
+        assert (out.min_price, out.max_price) == (known[0], known[-1])
+        assert abs(out.avg_price - sum(known) / len(known)) < 1e-6
+
+
 def test_trim_pages(spark):
     rows = [  # page_id, store, kind, year, page, cards, items, no_products
         (1, "L", "listing", 2010, 1, 0, 40, False), (2, "L", "listing", 2010, 2, 0, 40, False),

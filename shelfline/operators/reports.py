@@ -210,16 +210,19 @@ def price_score_correlation(harmonized: DataFrame) -> DataFrame:
 
     Scores only mean something for reviewed books, so the pairs with Score
     use rows with at least one review; every coefficient is NULL when its
-    pairs have no spread.  ``corr`` keeps running moments, so each group is
-    combined map-side whatever its size."""
+    pairs have no spread.  Covariance and spreads are running moments, so
+    each group is combined map-side whatever its size."""
     reviewed = F.col("Reviews") > 0
     score = F.when(reviewed, F.col("Score"))
     price = F.col("Price")
     reviews = F.col("Reviews").cast("double")
 
     def corr(x: Column, y: Column) -> Column:
-        c = F.corr(x, y)
-        return F.when(~F.isnan(c), c)
+        # covariance over both spreads, on the rows where both are present;
+        # try_divide leaves NULL where either has no spread
+        both = x.isNotNull() & y.isNotNull()
+        px, py = F.when(both, x), F.when(both, y)
+        return F.try_divide(F.covar_pop(px, py), F.stddev_pop(px) * F.stddev_pop(py))
 
     return harmonized.groupBy("store", "First_Genre").agg(
         F.count(F.lit(1)).alias("books"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.html import parse_html, select
 from shelfline.operators import matching as M
+from shelfline.operators import reports as R
 from shelfline.operators.dedupe import first_per_key
 from shelfline.operators.extraction import trim_pages
 from shelfline.operators.graph import connected_components
@@ -152,6 +153,18 @@ def test_price_score_correlation_brute_force(spark, folder, request):
         assert _close(out.score_reviews, _pearson(sr)), k
 
 
+def test_price_score_correlation_without_spread_is_null(spark):
+    rows = [  # store, First_Genre, Price, Score, Reviews
+        ("B", "one", 10.0, 4.0, 3), ("B", "flat", 5.0, 3.0, 1), ("B", "flat", 5.0, 4.5, 2),
+        ("C", None, 1.0, 2.0, 1), ("C", None, 2.0, 4.0, 2), ("C", None, None, 5.0, 0),
+    ]
+    df = spark.createDataFrame(rows, "store string, First_Genre string, Price double, Score double, Reviews long")
+    got = {(r.store, r.First_Genre): r for r in R.price_score_correlation(df).collect()}
+    assert got[("B", "one")].price_score is None and got[("B", "one")].price_reviews is None
+    assert got[("B", "flat")].price_score is None and abs(got[("B", "flat")].score_reviews - 1.0) < 1e-12
+    assert abs(got[("C", None)].price_score - 1.0) < 1e-12 and got[("C", None)].books == 3
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_price_bands_by_format_brute_force(spark, folder, request):
     base = request.getfixturevalue(folder)

@@ -123,7 +123,10 @@ def genre_cardinality(harmonized: DataFrame, stores: tuple[str, ...] = ("C", "L"
 
 
 def genre_sample(harmonized: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of each store by source position (a top-n report)."""
+    """The first ``n`` rows of each store by source position (a top-n report).
+
+    ``row_number() <= n`` is planned as a partial group limit before the
+    shuffle, so each task sends at most ``n`` rows per store."""
     w = Window.partitionBy("store").orderBy("line_no")
     return (
         harmonized.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
@@ -168,7 +171,9 @@ def genre_share_by_store(harmonized: DataFrame) -> DataFrame:
 
 def best_sellers_per_genre(ranked: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` rows per First_Genre by rank, ties by line_no.  ``ranked``
-    has First_Genre, ID, Title, line_no and rank."""
+    has First_Genre, ID, Title, line_no and rank.  The limit is applied
+    within each task before the shuffle, so a large genre sends ``n`` rows
+    per task."""
     w = Window.partitionBy("First_Genre").orderBy("rank", "line_no")
     rows = ranked.where(F.col("First_Genre").isNotNull() & F.col("rank").isNotNull())
     return (

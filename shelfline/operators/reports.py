@@ -257,3 +257,30 @@ def price_bands_by_format(harmonized: DataFrame, accuracy: int = 10000) -> DataF
                     *[F.col("_q")[i].alias(c) for i, c in enumerate(["p25_price", "median_price", "p75_price"])],
                     "max_price", "avg_price")
 
+
+def author_store_coverage(catalog: DataFrame) -> DataFrame:
+    """Per standard author and store, how many of the author's distinct
+    standard titles the store lists, how many only that store lists, and the
+    author's totals over all stores.
+
+    Titles are counted once per (author, title, store).  The set of stores
+    holding a title is bounded by the number of stores, so collecting it per
+    (author, title) stays small however hot an author is; the later
+    aggregations combine map-side and end with at most one row per author
+    and store."""
+    named = (F.length(strip_ws("Author_Std")) > 0) & (F.length(strip_ws("Title_Std")) > 0)
+    per_title = catalog.where(named).groupBy("Author_Std", "Title_Std").agg(
+        F.collect_set("store").alias("_stores"))
+    single = (F.size("_stores") == 1).cast("long")
+    per_store = per_title.select("Author_Std", F.explode("_stores").alias("store"), single.alias("_single")).groupBy(
+        "Author_Std", "store").agg(F.count(F.lit(1)).alias("titles"), F.sum("_single").alias("only_here"))
+    per_author = per_title.groupBy("Author_Std").agg(
+        F.count(F.lit(1)).alias("author_titles"),
+        F.sum(single).alias("single_store_titles"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("_stores")))).alias("author_stores"),
+    )
+    return per_store.join(per_author, "Author_Std").select(
+        "Author_Std", "store", "titles", "only_here", "author_titles", "author_stores", "single_store_titles",
+        (F.col("titles") / F.col("author_titles")).alias("coverage"),
+        (F.col("single_store_titles") / F.col("author_titles")).alias("single_store_share"),
+    )

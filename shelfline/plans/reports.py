@@ -106,6 +106,12 @@ def price_bands_by_format(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.price_bands_by_format(harmonize_catalog(spark, base_dir))
 
 
+def author_store_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per standard author and store, the distinct titles listed there and
+    how many of them no other store lists."""
+    return R.author_store_coverage(build_catalog(spark, base_dir))
+
+
 def frequent_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.frequent_titles(build_catalog(spark, base_dir))
 

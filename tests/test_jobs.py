@@ -188,6 +188,31 @@ def test_price_bands_by_format_brute_force(spark, folder, request):
         assert abs(out.avg_price - sum(known) / len(known)) < 1e-6
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_author_store_coverage_brute_force(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    rows = catalog.build_catalog(spark, base).select("Author_Std", "Title_Std", "store").collect()
+    stores_of = {}
+    for r in rows:
+        if (r.Author_Std or "").strip() and (r.Title_Std or "").strip():
+            stores_of.setdefault((r.Author_Std, r.Title_Std), set()).add(r.store)
+    expected = {}
+    for (author, _), stores in stores_of.items():
+        for store in stores:
+            titles, only = expected.get((author, store), (0, 0))
+            expected[(author, store)] = (titles + 1, only + (len(stores) == 1))
+    got = {(r.Author_Std, r.store): r for r in reports.author_store_coverage(spark, base).collect()}
+    assert set(got) == set(expected)
+    for (author, store), (titles, only) in expected.items():
+        out = got[(author, store)]
+        mine = [s for (a, _), s in stores_of.items() if a == author]
+        assert (out.titles, out.only_here) == (titles, only)
+        assert out.author_titles == len(mine)
+        assert out.author_stores == len(set().union(*mine))
+        assert out.single_store_titles == sum(len(s) == 1 for s in mine)
+        assert abs(out.coverage - titles / len(mine)) < 1e-12
+
+
 def test_trim_pages(spark):
     rows = [  # page_id, store, kind, year, page, cards, items, no_products
         (1, "L", "listing", 2010, 1, 0, 40, False), (2, "L", "listing", 2010, 2, 0, 40, False),

@@ -25,26 +25,40 @@ def word_sets(df: DataFrame, text_col: str, group_col: str) -> DataFrame:
 
 
 def minhash_bands(sets: DataFrame, bands: int = 15, rows: int = 5, seed: int = 17) -> DataFrame:
-    """Adds ``_band`` rows: one per (set, band) with the band's hash."""
+    """Adds ``_band`` rows: one per (set, band) with the band's hash, and
+    ``_bands``, the array of all the set's band hashes."""
     k = bands * rows
     sig = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                       lambda i: F.array_min(F.transform("_words", lambda w: F.xxhash64(w, i + F.lit(seed)))))
-    with_sig = sets.withColumn("_sig", sig)
-    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                            lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice("_sig", b * rows + 1, rows)).alias("h")))
-    return with_sig.select("*", F.explode(band_keys).alias("_band")).drop("_sig")
+    # One explicit element per band: the signature is referenced once per
+    # band, so the optimizer keeps it in its own projection instead of
+    # recomputing it inside a lambda for every band.
+    band_hashes = F.array(*[F.xxhash64(F.slice("_sig", b * rows + 1, rows)) for b in range(bands)])
+    with_bands = sets.withColumn("_sig", sig).withColumn("_bands", band_hashes).drop("_sig")
+    # Exploding a constant index range (not the hash array itself) keeps the
+    # filter Spark infers for the explode a constant, so it is not pushed
+    # below the distinct with the whole signature inside it.
+    band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("_b")
+    return with_bands.select("*", band).select(
+        *with_bands.columns,
+        F.struct(F.col("_b").alias("band"), F.element_at("_bands", F.col("_b") + 1).alias("h")).alias("_band"))
 
 
 def near_duplicates(df: DataFrame, text_col: str, group_col: str, threshold: float = 0.8,
                     bands: int = 15, rows: int = 5) -> DataFrame:
     """Pairs of different texts in the same group with word-set Jaccard
-    similarity of at least ``threshold``: (group, a, b, similarity), a < b."""
+    similarity of at least ``threshold``: (group, a, b, similarity), a < b.
+
+    A pair that collides in several bands is kept only in the first of them
+    (both sides carry all their band hashes), so each candidate comes out of
+    the join once and needs no second shuffle to remove repeats."""
     banded = minhash_bands(word_sets(df, text_col, group_col), bands, rows)
-    left = banded.select(group_col, F.col("_band").alias("_band"), F.col(text_col).alias("a"),
-                         F.col("_words").alias("wa"))
-    right = banded.select(group_col, F.col("_band").alias("_band"), F.col(text_col).alias("b"),
-                          F.col("_words").alias("wb"))
-    cand = left.join(right, [group_col, "_band"]).where(F.col("a") < F.col("b")).select(
-        group_col, "a", "b", "wa", "wb").dropDuplicates([group_col, "a", "b"])
+    left = banded.select(group_col, "_band", F.col(text_col).alias("a"), F.col("_words").alias("wa"),
+                         F.col("_bands").alias("ba"))
+    right = banded.select(group_col, "_band", F.col(text_col).alias("b"), F.col("_words").alias("wb"),
+                          F.col("_bands").alias("bb"))
+    first_shared = F.array_position(F.zip_with("ba", "bb", lambda x, y: x == y), True) - 1
+    cand = left.join(right, [group_col, "_band"]).where(
+        (F.col("a") < F.col("b")) & (F.col("_band.band") == first_shared))
     sim = F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))
     return cand.select(group_col, "a", "b", sim.alias("similarity")).where(F.col("similarity") >= threshold)

@@ -24,22 +24,29 @@ MOST_REPEATED = 20  # percent of words in repeated windows
 WINDOW = 5
 
 
-def n_grams(found: Column) -> Column:
-    """The buckets of all n-grams of an array of words."""
+def hashes(found: Column) -> Column:
+    """A 64-bit hash for each word of an array."""
+    return F.transform(found, lambda word: F.xxhash64(word))
 
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
 
-    pairs = F.zip_with(found, F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))),
-                       lambda a, b: F.when(b.isNotNull(), bucket(a, b)))
-    return F.concat(F.transform(found, lambda word: bucket(word)), F.array_compact(pairs),
-                    F.transform(found, lambda word: bucket(F.lit("end"), F.right(word, F.lit(2)))))
+def n_grams(found: Column, hashed: Column) -> Column:
+    """The buckets of all n-grams of an array of words and its ``hashes``."""
+
+    def bucket(value: Column) -> Column:
+        return F.pmod(value, F.lit(BUCKETS)).cast("int")
+
+    pairs = F.zip_with(F.slice(hashed, 2, F.greatest(F.size(hashed) - 1, F.lit(0))),
+                       F.slice(hashed, 1, F.greatest(F.size(hashed) - 1, F.lit(0))),
+                       lambda second, first: bucket(F.xxhash64(first, second)))
+    return F.concat(F.transform(hashed, bucket), pairs,
+                    F.transform(found, lambda word: bucket(F.xxhash64(F.lit("end"), F.right(word, F.lit(2))))))
 
 
 def bucket_counts(docs: DataFrame) -> list[int]:
     """How many n-grams of all texts fall into each bucket."""
-    found = docs.select(words(F.lower(whole(F.col("text")))).alias("words"))
-    counts = found.select(F.explode(n_grams(F.col("words"))).alias("bucket")).groupBy("bucket").count().collect()
+    found = docs.select(words(whole(F.col("text"))).alias("words")).withColumn("hashes", hashes(F.col("words")))
+    buckets = found.select(F.explode(n_grams(F.col("words"), F.col("hashes"))).alias("bucket"))
+    counts = buckets.groupBy("bucket").count().collect()
     of_bucket = {row["bucket"]: row["count"] for row in counts}
     return [of_bucket.get(bucket, 0) for bucket in range(BUCKETS)]
 
@@ -58,23 +65,19 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_
     return [log((t + 1) / of_target) - log((r + 1) / of_raw) for t, r in zip(target, raw, strict=True)]
 
 
-def repeated_words(found: Column) -> Column:
-    """How many words lie in a window of ``WINDOW`` words that the text has twice or more.
-
-    ``found`` must be a column of the input, as it is used several times."""
-    windows = F.transform(F.sequence(F.lit(1), F.size(found) - WINDOW + 1),
-                          lambda at: F.struct(F.xxhash64(F.slice(found, at, WINDOW)).alias("hash"), at.alias("at")))
-    return F.when(F.size(found) > WINDOW, windows).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>"))
-
-
 def with_repeats(rows: DataFrame) -> DataFrame:
-    """Adds ``n_repeat_words`` to rows with ``words``.
-
-    Sorted by hash, equal windows are neighbours; the places of windows with an
-    equal neighbour, sorted again, each add the words up to the next place."""
-    rows = rows.withColumn("windows", repeated_words(F.col("words")))
-    any_repeat = F.size(F.array_distinct("windows.hash")) < F.size("windows")
-    rows = rows.withColumn("windows", F.when(any_repeat, F.array_sort("windows")))
+    """Adds ``n_repeat_words`` to rows with ``hashes``: how many words lie in a
+    window of ``WINDOW`` words that the text has twice or more.
+
+    Most texts repeat no window and are done.  In others, sorted by hash, equal
+    windows are neighbours; the places of windows with an equal neighbour,
+    sorted again, each add the words up to the next place."""
+    windows = F.transform(F.sequence(F.lit(1), F.size("hashes") - WINDOW + 1),
+                          lambda at: F.xxhash64(F.slice("hashes", at, WINDOW)))
+    rows = rows.withColumn("windows", F.when(F.size("hashes") > WINDOW, windows))
+    placed = F.transform("windows", lambda window, at: F.struct(window.alias("hash"), at.alias("at")))
+    any_repeat = F.size(F.array_distinct("windows")) < F.size("windows")
+    rows = rows.withColumn("windows", F.when(any_repeat, F.array_sort(placed)))
     none = F.lit(None).cast("struct<hash:bigint,at:int>")
     size = F.size("windows")
     before = F.concat(F.array(none), F.slice("windows", 1, size - 1))
@@ -103,15 +106,14 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
     measured = docs.select("doc_id", whole(text).alias("text")).select(
         "doc_id",
         words(text).alias("words"),
-        words(F.lower(text)).alias("lower_words"),
         F.char_length(without_blanks(text)).cast("long").alias("word_chars"),
         F.char_length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         lines.alias("lines"),
     )
-    rows = with_repeats(measured).select(
+    rows = with_repeats(measured.withColumn("hashes", hashes(F.col("words")))).select(
         "doc_id", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        n_grams(F.col("lower_words")).alias("n_grams"))
+        n_grams(F.col("words"), F.col("hashes")).alias("n_grams"))
     total = F.aggregate("n_grams", F.lit(0.0), lambda sum, bucket: sum + F.get(ratios, bucket))
     scored = rows.withColumn("score", total / F.greatest(F.size("n_grams"), F.lit(1))).drop("n_grams")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))

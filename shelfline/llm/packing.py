@@ -23,7 +23,7 @@ from shelfline.llm.text import read
 
 END_OF_TEXT = 0
 SEQUENCE_LENGTH = 1024
-KNOWN_CHUNKS = 1 << 19
+KNOWN_CHUNKS = 1 << 20
 CHUNKS_AT_ONCE = 1 << 16
 ROWS_AT_ONCE = 500
 SPACE_AFTER_BLANK = re.compile(r"\s ")
@@ -50,19 +50,20 @@ class ChunkEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in encoded]
 
-    def chunks(self, chunks: list[str]) -> bytes:
-        new = list({chunk for chunk in chunks if chunk not in self.known})
+    def after_space(self, chunks: list[str]) -> bytes:
+        """The ids of chunks that each follow a space, the space included."""
+        new = list(set(chunks).difference(self.known))
         if len(self.known) + len(new) > KNOWN_CHUNKS:
             self.known, new = {}, list(set(chunks))
-        self.known.update(zip(new, self.encode(new), strict=True))
+        self.known.update(zip(new, self.encode([" " + chunk for chunk in new]), strict=True))
         return b"".join(map(self.known.__getitem__, chunks))
 
     def ids(self, text: str) -> bytes:
         if SPACE_AFTER_BLANK.search(text):
             return self.encode([text])[0]
         first, *rest = text.split(" ")
-        chunks = [first, *map(" ".__add__, rest)]
-        return b"".join(self.chunks(chunks[at:at + CHUNKS_AT_ONCE]) for at in range(0, len(chunks), CHUNKS_AT_ONCE))
+        parts = [self.after_space(rest[at:at + CHUNKS_AT_ONCE]) for at in range(0, len(rest), CHUNKS_AT_ONCE)]
+        return b"".join([*self.encode([first]), *parts])
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_LENGTH) -> list[int]:

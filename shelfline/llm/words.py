@@ -17,7 +17,7 @@ class WordTable(dict):
     A broadcast table lives as long as the worker that holds it, so a word
     met in one task is known in the next."""
 
-    def __init__(self, vector: Callable[[str], Sequence[float]], width: int, capacity: int = 1 << 19):
+    def __init__(self, vector: Callable[[str], Sequence[float]], width: int, capacity: int = 1 << 20):
         super().__init__()
         self.vector, self.width, self.capacity = vector, width, capacity
         self.rows: np.ndarray | None = None

@@ -102,10 +102,13 @@ def document_rate(rows: DataFrame, weights: list[float], most: float) -> Column:
     """The rate of a row of ``posteriors``, between 0 and ``most``, as an expression over its probabilities.
 
     The targets add up to the largest total that the domains can supply
-    together without repeating documents."""
+    together without repeating documents.  If all rows have the same
+    probabilities no rates can change the mixture, and each stays 1."""
     chances = [F.col(f"p{k}") for k in range(len(weights))]
     groups = stored(rows.groupBy(*chances).agg(F.sum("tokens").alias("tokens")), "domain_posteriors")
     rate = F.lit(1.0)
+    if groups.limit(2).count() < 2:
+        return rate
 
     def totals() -> list[float]:
         return [total or 0.0 for total in groups.agg(*[F.sum(rate * p * F.col("tokens")) for p in chances]).first()]
@@ -136,8 +139,8 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], most: f
     ``membership`` (the probability of each domain, by name), ``rate`` and
     ``copies``, the rate made whole by a draw that depends on the id alone.
     ``most`` limits the rate; 1 repeats no document.  A null text has no
-    tokens and the domains' prior probabilities.  Without labelled rows every
-    domain is equally likely everywhere.
+    tokens and the domains' prior probabilities.  Without labelled rows no
+    domain can be told from another, and every rate is 1.
     """
     domains = sorted(weights)
     shares = [weights[name] / sum(weights.values()) for name in domains]

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from shelfline.functions.genres import LEVELS, category_id, last_non_null, nth, split_stripped
 from shelfline.functions.text import match_key
 
-# Lookups above this many rows are joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def latest_per_key(lookup: DataFrame, key: str, value: str, order: str = "line_no") -> DataFrame:
     """One value per key: that of the key's latest line.  Keys and values are
@@ -18,29 +15,27 @@ def latest_per_key(lookup: DataFrame, key: str, value: str, order: str = "line_n
     return lookup.groupBy(key).agg(F.max_by(value, order).alias(value))
 
 
-def sized_for_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup for broadcast only after checking that it is small."""
-    return F.broadcast(small) if small.limit(limit + 1).count() <= limit else small
-
-
 def map_formats(catalog: DataFrame, formats: DataFrame) -> DataFrame:
     """Exact lookup of Cover_Type; a hit takes the mapped value and its key,
-    a miss keeps the cover and leaves Cover_Type_Std NULL.
+    a miss keeps the cover and leaves Cover_Type_Std NULL.  Rows that have a
+    Cover_Type_Std were mapped before and stay as they are.
 
     ``formats`` has columns (key, value), one row per key."""
-    lk = sized_for_broadcast(formats.select(F.col("key").alias("_fkey"), F.col("value").alias("_fval")))
+    lk = formats.select(F.col("key").alias("_fkey"), F.col("value").alias("_fval"),
+                        match_key(F.col("value")).alias("_fstd"))
+    done = F.col("Cover_Type_Std") if "Cover_Type_Std" in catalog.columns else F.lit(None).cast("string")
     joined = catalog.join(lk, catalog["Cover_Type"] == lk["_fkey"], "left")
-    hit = F.col("_fkey").isNotNull()
+    hit = F.col("_fkey").isNotNull() & done.isNull()
     return joined.withColumns({
         "Cover_Type": F.when(hit, F.col("_fval")).otherwise(F.col("Cover_Type")),
-        "Cover_Type_Std": F.when(hit, match_key(F.col("_fval"))),
-    }).drop("_fkey", "_fval")
+        "Cover_Type_Std": F.when(hit, F.col("_fstd")).otherwise(done),
+    }).drop("_fkey", "_fval", "_fstd")
 
 
 def map_genre_levels(rows: DataFrame, genres: DataFrame, prefix: str = "m_") -> DataFrame:
     """Look up each of the six genre levels independently; a hit is replaced by
     the mapped path as given, a miss or NULL is kept.  Adds ``m_Genre1`` ..."""
-    lk = sized_for_broadcast(genres.select("key", "value"))
+    lk = genres.select("key", "value")
     out = rows
     for g in LEVELS:
         side = lk.select(F.col("key").alias(f"_k_{g}"), F.col("value").alias(f"_v_{g}"))

@@ -184,8 +184,8 @@ def best_sellers_per_genre(ranked: DataFrame, n: int = 10) -> DataFrame:
 
 def approx_distinct_authors(catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct Author_Std per store and overall."""
-    named = catalog.where(F.length(strip_ws("Author_Std")) > 0)
-    return named.rollup("store").agg(F.approx_count_distinct("Author_Std", rsd).cast("double").alias("authors"))
+    named = F.when(F.length(strip_ws("Author_Std")) > 0, F.col("Author_Std"))
+    return catalog.rollup("store").agg(F.approx_count_distinct(named, rsd).cast("double").alias("authors"))
 
 
 def approx_price_quantiles(catalog: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -8,9 +8,8 @@ downstream jobs query.  A table is rebuilt whenever the input files change.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.session import fresh_dir, work_dir
 from shelfline.sources.tables import table_path
@@ -18,31 +17,24 @@ from shelfline.sources.tables import table_path
 _BUILT: dict[tuple, str] = {}
 
 
-def _signature(base_dir: str, tables: tuple[str, ...]) -> tuple | None:
-    sig = []
-    for t in tables:
-        p = table_path(base_dir, t)
-        if "://" in p and not p.startswith("file:"):
-            return None
-        try:
-            st = os.stat(p.removeprefix("file:"))
-        except OSError:
-            return None
-        sig.append((t, st.st_mtime_ns, st.st_size))
-    return tuple(sig)
+def input_state(spark: SparkSession, base_dir: str, tables: tuple[str, ...]) -> tuple:
+    """Number of files and a checksum of their names, times and sizes.
+
+    Spark lists the files, on any storage it can read, and opens none."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(base_dir, table) for table in tables])
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first())
 
 
 def materialized(spark: SparkSession, name: str, base_dir: str, tables: tuple[str, ...], build) -> str:
     """The folder of job ``name`` for ``base_dir``, running ``build(folder)``
     unless this session already ran it for the same input files."""
-    sig = _signature(base_dir, tables)
-    key = (name, base_dir, sig, work_dir(spark))
-    path = _BUILT.get(key) if sig is not None else None
+    key = (name, base_dir, input_state(spark, base_dir, tables), work_dir(spark))
+    path = _BUILT.get(key)
     if path is None:
         path = fresh_dir(spark, name)
         build(path)
-        if sig is not None:
-            _BUILT[key] = path
+        _BUILT[key] = path
     return path
 
 

@@ -148,7 +148,7 @@ def listing_titles_job(spark: SparkSession, base_dir: str, out_dir: str | None =
         F.concat_ws(";", *[_csv_field(F.col(c)) for c in ["page", "rank", "title", "publisher"]]).alias("value")),
         f"{out}/b_ranked")
     append_lines(rows.where(F.col("store") == "L").select(
-        F.concat_ws(",", F.col("year").cast("string"), F.col("page").cast("string"), "title").alias("value")),
+        F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ["year", "page", "title"]]).alias("value")),
         f"{out}/l_titles")
     write_table(_titles_per_page(spark, base_dir, rows), f"{out}/titles_per_page")
     return rows
@@ -229,7 +229,7 @@ PRODUCT_DEDUPE_KEYS = {"B": ["title", "author", "price", "publisher"], "C": ["ti
 
 def product_extraction_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """From stored search and product pages: match every request, extract one
-    raw record per product page, gate retry records, reconcile retries,
+    raw record per matched product page, gate retry records, reconcile retries,
     deduplicate each store's records and write records and waste.
 
     Returns one row per store: requests, matched, product_pages, records,
@@ -247,8 +247,9 @@ def product_extraction_job(spark: SparkSession, base_dir: str, out_dir: str | No
         "C": extract_product_c(spark, base_dir),
         "L": extract_product_l(spark, base_dir),
     }
+    matched = outcome_rows.where("matched").select("request_id")
     for store, recs in extracted.items():
-        flagged = recs.join(retry_ids, "request_id", "left")
+        flagged = recs.join(matched, "request_id", "left_semi").join(retry_ids, "request_id", "left")
         ok = F.coalesce(F.col("_retry"), F.lit(False)) & ~_gate(store) if store != "L" else F.lit(False)
         write_table(flagged.where(~ok).drop("_retry"), f"{out}/records/{store}")
         write_table(flagged.where(ok).select("page_id", "request_id", F.lit("retry record incomplete")

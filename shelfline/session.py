@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,11 +55,7 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the work folder for one run of a job."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder under the work folder for one run of a job.
+
+    Spark creates it when the job first writes there."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

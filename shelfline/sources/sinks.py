@@ -29,3 +29,12 @@ def append_lines(df: DataFrame, path: str) -> str:
     """Append a one-column text table as plain lines (list files, retry queues)."""
     df.write.mode("append").text(path)
     return path
+
+
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write a table as semicolon-separated UTF-8 files with a header.
+
+    Nulls become empty fields; quotes inside quoted fields are doubled."""
+    df.write.options(header=True, sep=";", quote='"', escape='"', emptyValue='""',
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    return path

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
-
     IntegerType,
     LongType,
     StringType,
@@ -130,3 +129,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_raw(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
     """Read one store's raw record table (all text, never inferred)."""
     return read_table(spark, base_dir, RAW_TABLES[store])
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read semicolon-separated files with a header; cells may hold separators,
+    quotes and line breaks, and empty fields are null."""
+    return spark.read.schema(schema).options(
+        header=True, sep=";", quote='"', escape='"', multiLine=True, enforceSchema=False).csv(path)

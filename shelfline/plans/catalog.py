@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.genres import LEVELS
-from shelfline.operators.cleaning import clean_columns, split_books as split_book_rows
+from shelfline.operators.cleaning import split_books as split_book_rows
 from shelfline.operators.mapping import harmonize_genres as harmonize_genre_rows
 from shelfline.operators.mapping import latest_per_key, map_formats as map_format_rows, map_genre_levels, reroot_genres
 from shelfline.operators.standardize import CATALOG_COLUMNS, standardize
@@ -154,12 +154,16 @@ def harmonize_genres(spark: SparkSession, base_dir: str) -> DataFrame:
 HARMONIZED_COLUMNS = [*CATALOG_COLUMNS, "Cover_Type_Std"]
 
 
+def harmonized(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame:
+    """Catalogue rows with shared genres and standard formats."""
+    rows = harmonize_genre_rows(rows, genre_mapping(spark, base_dir))
+    return map_format_rows(rows, format_mapping(spark, base_dir)).select(*HARMONIZED_COLUMNS)
+
+
 def harmonize_catalog_dir(spark: SparkSession, base_dir: str) -> str:
     def build(path: str) -> None:
-        cat = build_catalog(spark, base_dir)
-        rows = harmonize_genre_rows(cat, genre_mapping(spark, base_dir))
-        rows = map_format_rows(rows, format_mapping(spark, base_dir))
-        write_table(rows.select(*HARMONIZED_COLUMNS), f"{path}/harmonized", partition_by=["store"])
+        write_table(harmonized(spark, base_dir, build_catalog(spark, base_dir)), f"{path}/harmonized",
+                    partition_by=["store"])
 
     tables = (*RAW_TABLES.values(), "genre_lookup", "format_lookup")
     return materialized(spark, "harmonized", base_dir, tables, build)
@@ -182,10 +186,6 @@ def category_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{store_job_dir(spark, base_dir, 'B')}/category_paths")
 
 
-def cleaned_raw(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
-    return clean_columns(read_raw(spark, base_dir, store))
-
-
 # Reference SQL over the input tables, used by tests to check read_mapping.
 READ_MAPPING_SQL = """
 SELECT 'genre' AS lookup, genre_key AS key, arg_max(genre_path, line_no) AS value

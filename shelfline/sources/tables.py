@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -136,3 +137,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     quotes and line breaks, and empty fields are null."""
     return spark.read.schema(schema).options(
         header=True, sep=";", quote='"', escape='"', multiLine=True, enforceSchema=False).csv(path)
+
+
+def read_csv_records(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """One store's raw records from semicolon-separated files, with ``line_no``
+    counting the records in the order of the files' names and their lines.
+
+    A file with line breaks in its cells is read by one task, so its records
+    have rising numbers; the files' sizes turn these into positions.  Large
+    collections should come as many files."""
+    schema = SCHEMAS[RAW_TABLES[store]]
+    records = read_csv(spark, path, StructType(schema.fields[1:])).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+    files = records.groupBy("_file").agg(F.min("_at").alias("_from"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_from")).alias("_shift"))
+    return records.join(starts, "_file").select((F.col("_at") + F.col("_shift")).alias("line_no"), *schema.names[1:])

@@ -11,37 +11,33 @@ probability 1 - (1 - 0.8^5)^15 > 0.997; a pair at 0.5 with probability
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import WS_CLASS
 
 
-def word_sets(df: DataFrame, text_col: str, group_col: str) -> DataFrame:
-    """Distinct (group, text) with the text's set of white-space separated words."""
-    words = F.array_distinct(F.filter(F.split(F.col(text_col), f"{WS_CLASS}+"), lambda w: w != ""))
-    return (df.where(F.col(text_col).isNotNull()).select(group_col, text_col).distinct()
-            .withColumn("_words", words).where(F.size("_words") > 0))
+def word_set(text: Column | str) -> Column:
+    """The distinct white-space separated words of a text."""
+    return F.array_distinct(F.filter(F.split(text, f"{WS_CLASS}+"), lambda w: w != ""))
 
 
-def minhash_bands(sets: DataFrame, bands: int = 15, rows: int = 5, seed: int = 17) -> DataFrame:
-    """Adds ``_band`` rows: one per (set, band) with the band's hash, and
-    ``_bands``, the array of all the set's band hashes."""
-    k = bands * rows
-    sig = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
+def minhash_bands(texts: DataFrame, bands: int, rows: int, seed: int = 17) -> DataFrame:
+    """``texts`` (with ``_words``) once for each band: the other columns, the
+    number of words ``_size`` and ``_band``, the band with its hash."""
+    sig = F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
                       lambda i: F.array_min(F.transform("_words", lambda w: F.xxhash64(w, i + F.lit(seed)))))
     # One explicit element per band: the signature is referenced once per
     # band, so the optimizer keeps it in its own projection instead of
     # recomputing it inside a lambda for every band.
     band_hashes = F.array(*[F.xxhash64(F.slice("_sig", b * rows + 1, rows)) for b in range(bands)])
-    with_bands = sets.withColumn("_sig", sig).withColumn("_bands", band_hashes).drop("_sig")
+    others = [name for name in texts.columns if name != "_words"]
+    signed = texts.withColumn("_sig", sig).select(*others, F.size("_words").alias("_size"), band_hashes.alias("_bands"))
     # Exploding a constant index range (not the hash array itself) keeps the
     # filter Spark infers for the explode a constant, so it is not pushed
     # below the distinct with the whole signature inside it.
-    band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("_b")
-    return with_bands.select("*", band).select(
-        *with_bands.columns,
-        F.struct(F.col("_b").alias("band"), F.element_at("_bands", F.col("_b") + 1).alias("h")).alias("_band"))
+    return signed.select("*", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("_b")).select(
+        *others, "_size", F.struct(F.col("_b").alias("band"), F.element_at("_bands", F.col("_b") + 1).alias("h")).alias("_band"))
 
 
 def near_duplicates(df: DataFrame, text_col: str, group_col: str, threshold: float = 0.8,
@@ -49,16 +45,16 @@ def near_duplicates(df: DataFrame, text_col: str, group_col: str, threshold: flo
     """Pairs of different texts in the same group with word-set Jaccard
     similarity of at least ``threshold``: (group, a, b, similarity), a < b.
 
-    A pair that collides in several bands is kept only in the first of them
-    (both sides carry all their band hashes), so each candidate comes out of
-    the join once and needs no second shuffle to remove repeats."""
-    banded = minhash_bands(word_sets(df, text_col, group_col), bands, rows)
-    left = banded.select(group_col, "_band", F.col(text_col).alias("a"), F.col("_words").alias("wa"),
-                         F.col("_bands").alias("ba"))
-    right = banded.select(group_col, "_band", F.col(text_col).alias("b"), F.col("_words").alias("wb"),
-                          F.col("_bands").alias("bb"))
-    first_shared = F.array_position(F.zip_with("ba", "bb", lambda x, y: x == y), True) - 1
-    cand = left.join(right, [group_col, "_band"]).where(
-        (F.col("a") < F.col("b")) & (F.col("_band.band") == first_shared))
-    sim = F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))
-    return cand.select(group_col, "a", "b", sim.alias("similarity")).where(F.col("similarity") >= threshold)
+    Only texts, word counts and band hashes are shuffled.  Counts too far
+    apart rule a candidate out before its words are compared, and only pairs
+    that pass are checked for repeats from other bands."""
+    texts = df.where(F.col(text_col).isNotNull()).select(group_col, text_col).distinct()
+    banded = minhash_bands(texts.withColumn("_words", word_set(text_col)).where(F.size("_words") > 0), bands, rows)
+    left, right = [banded.select(group_col, "_band", F.col(text_col).alias(name), F.col("_size").alias(f"_size_{name}"))
+                   for name in ("a", "b")]
+    close = F.least("_size_a", "_size_b") >= F.greatest("_size_a", "_size_b") * F.lit(threshold)
+    candidates = left.join(right, [group_col, "_band"]).where((F.col("a") < F.col("b")) & close)
+    words = word_set("a"), word_set("b")
+    similarity = F.size(F.array_intersect(*words)) / F.size(F.array_union(*words))
+    return candidates.select(group_col, "a", "b", similarity.alias("similarity")).where(
+        F.col("similarity") >= threshold).distinct()

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators import extraction as X
-from shelfline.operators.dedupe import first_per_key
+from shelfline.operators.dedupe import DEDUPE_KEYS, first_per_key
 from shelfline.operators.ids import running_offsets
 from shelfline.plans.matching import matched_requests
 from shelfline.plans.materialize import materialized
 from shelfline.session import fresh_dir
-from shelfline.sources.sinks import append_lines, write_table
+from shelfline.sources.sinks import append_lines, write_and_read, write_table
 from shelfline.sources.tables import read_table
 
 LISTING_KINDS = ["listing", "ranked"]
@@ -200,6 +200,7 @@ def extract_product_l(spark: SparkSession, base_dir: str) -> DataFrame:
 
 B_RECORD_FIELDS = ["title", "author", "publisher", "price", "score", "reviews", "language", "pages", "edition",
                    "code", "category"]
+INCOMPLETE = "retry record incomplete"
 
 
 def _gate(store: str) -> F.Column:
@@ -219,12 +220,21 @@ def gate_records(spark: SparkSession, base_dir: str, out_dir: str | None = None)
         "page_id", F.lit("C").alias("store"), _gate("C").alias("accepted"))
     res = b.unionByName(c)
     out = out_dir or fresh_dir(spark, "waste")
-    write_table(res.where(~F.col("accepted")).withColumn("reason", F.lit("retry record incomplete")), f"{out}/waste")
+    write_table(res.where(~F.col("accepted")).withColumn("reason", F.lit(INCOMPLETE)), f"{out}/waste")
     return res
 
 
-PRODUCT_DEDUPE_KEYS = {"B": ["title", "author", "price", "publisher"], "C": ["title", "author", "price"],
-                       "L": ["title", "author", "price"]}
+def matched_records(spark: SparkSession, base_dir: str, store: str, matched: DataFrame) -> DataFrame:
+    """One store's raw records from product pages whose ``request_id`` is in
+    ``matched``.  ``accepted`` is false for incomplete records of retries;
+    store L has no such rule."""
+    extract = {"B": extract_product_b, "C": extract_product_c, "L": extract_product_l}[store]
+    records = extract(spark, base_dir).join(matched, "request_id", "left_semi")
+    if store == "L":
+        return records.withColumn("accepted", F.lit(True))
+    retries = _requests(spark, base_dir).where("attempt = 2").select("request_id", F.lit(True).alias("_retry"))
+    return records.join(retries, "request_id", "left").withColumn(
+        "accepted", F.col("_retry").isNull() | _gate(store)).drop("_retry")
 
 
 def product_extraction_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -241,25 +251,19 @@ def product_extraction_job(spark: SparkSession, base_dir: str, out_dir: str | No
     outcome_rows = outcomes(matched_requests(spark, base_dir))
     write_table(outcome_rows, f"{out}/outcomes")
     outcome_rows = spark.read.parquet(f"{out}/outcomes")
-    retry_ids = requests.where(F.col("attempt") == 2).select("request_id", F.lit(True).alias("_retry"))
-    extracted = {
-        "B": extract_product_b(spark, base_dir),
-        "C": extract_product_c(spark, base_dir),
-        "L": extract_product_l(spark, base_dir),
-    }
     matched = outcome_rows.where("matched").select("request_id")
-    for store, recs in extracted.items():
-        flagged = recs.join(matched, "request_id", "left_semi").join(retry_ids, "request_id", "left")
-        ok = F.coalesce(F.col("_retry"), F.lit(False)) & ~_gate(store) if store != "L" else F.lit(False)
-        write_table(flagged.where(~ok).drop("_retry"), f"{out}/records/{store}")
-        write_table(flagged.where(ok).select("page_id", "request_id", F.lit("retry record incomplete")
-                                             .alias("reason")), f"{out}/rejected/{store}")
+    for store in DEDUPE_KEYS:
+        found = write_and_read(spark, matched_records(spark, base_dir, store, matched), f"{out}/extracted/{store}")
+        write_table(found.where("accepted").drop("accepted"), f"{out}/records/{store}")
+        write_table(found.where("not accepted").select("page_id", "request_id", F.lit(INCOMPLETE).alias("reason")),
+                    f"{out}/rejected/{store}")
         kept = spark.read.parquet(f"{out}/records/{store}")
-        write_table(first_per_key(kept, PRODUCT_DEDUPE_KEYS[store], order="page_id"), f"{out}/unique/{store}")
+        write_table(first_per_key(kept, DEDUPE_KEYS[store], order="page_id"), f"{out}/unique/{store}")
     waste = reconcile(outcome_rows, requests).where(F.col("outcome") == "waste")
     write_table(waste.withColumn("reason", F.lit("retry found no match")), f"{out}/waste_requests")
+
     def per_store(kind: str, name: str) -> DataFrame:
-        frames = [spark.read.parquet(f"{out}/{kind}/{s}").select(F.lit(s).alias("store")) for s in extracted]
+        frames = [spark.read.parquet(f"{out}/{kind}/{s}").select(F.lit(s).alias("store")) for s in DEDUPE_KEYS]
         return reduce(lambda a, b: a.unionByName(b), frames).groupBy("store").agg(F.count(F.lit(1)).alias(name))
 
     pages = _pages(spark, base_dir).where(F.col("kind") == "product").groupBy("store").agg(
@@ -268,7 +272,7 @@ def product_extraction_job(spark: SparkSession, base_dir: str, out_dir: str | No
                                                   F.count_if("matched").alias("matched"))
     waste_counts = spark.read.parquet(f"{out}/waste_requests").groupBy("store").agg(
         F.count(F.lit(1)).alias("_waste"))
-    stores = spark.createDataFrame([(s,) for s in extracted], "store string")
+    stores = spark.createDataFrame([(s,) for s in DEDUPE_KEYS], "store string")
     summary = stores
     for part in [req_stats, pages, per_store("records", "records"), per_store("unique", "unique_records"),
                  per_store("rejected", "_rejected"), waste_counts]:

@@ -60,7 +60,8 @@ def term_weights(docs: DataFrame, labelled: DataFrame, domains: list[str],
     in_domains = [F.count_if(F.col("domain") == name).alias(f"n{k}") for k, name in enumerate(domains)]
     sizes = list(sample.agg(*in_domains).first())
     total = sum(sizes)
-    counts = rows.select("domain", F.explode("terms").alias("term")).groupBy("term").agg(*in_domains)
+    # A plain explode filters by the size of its array, which Spark would find for all documents, not the labelled ones.
+    counts = rows.select("domain", F.explode_outer("terms").alias("term")).groupBy("term").agg(*in_domains)
     seen = reduce(Column.__add__, [F.col(f"n{k}") for k in range(len(domains))])
     chance = [seen * size / max(total, 1) for size in sizes]
     difference = F.greatest(F.lit(0.0), F.lit(0.0), *[

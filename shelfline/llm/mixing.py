@@ -10,6 +10,7 @@ aggregation over the distinct probabilities.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 from math import log
 
@@ -26,7 +27,10 @@ SUPPORT = 0.01  # share of a domain's labelled rows that a telling term must be
 ROUNDS = 60
 TOLERANCE = 1e-3
 
+NEVER = -1e9  # log weight of a domain that no labelled text shows
+
 DOMAIN_WEIGHTS = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
+UNWANTED = ("poor", "toxic")
 
 
 def with_terms(docs: DataFrame) -> DataFrame:
@@ -70,10 +74,12 @@ def term_weights(docs: DataFrame, labelled: DataFrame, domains: list[str],
         for k, size in enumerate(sizes) if size])
     telling = (counts.withColumn("difference", difference).where(F.col("difference") >= CLEAR_DIFFERENCE)
                .orderBy(F.desc("difference"), "term").limit(TERMS).drop("difference").collect())
-    without = [log((size + 1) / (total + len(domains))) for size in sizes]
+    without = [log(size / total) if size else NEVER if total else 0.0 for size in sizes]
     weights = []
     for term, *found in telling:
-        chances = [(n + 0.5) / (size + 1) for n, size in zip(found, sizes, strict=True)]
+        # A domain of few labelled rows takes after all of them, or the terms it lacks would seem likely in it.
+        usual = (sum(found) + 0.5) / (total + 1)
+        chances = [(n + usual) / (size + 1) for n, size in zip(found, sizes, strict=True)]
         without = [weight + log(1 - chance) for weight, chance in zip(without, chances, strict=True)]
         weights.append((term, [log(chance / (1 - chance)) for chance in chances]))
     return without, weights
@@ -99,12 +105,27 @@ def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     return shares.select("doc_id", "tokens", *[F.round(F.col(f"e{k}") / total, 3).alias(f"p{k}") for k in range(len(domains))])
 
 
-def document_rate(rows: DataFrame, weights: list[float], most: float) -> Column:
+def target_totals(natural: list[float], weights: list[float], limited: list[bool]) -> list[float]:
+    """The tokens wanted of each domain, in the largest mixture that repeats no document.
+
+    A limited domain gives its weight or, if it has less, all it has; the
+    others share the rest by their weights, without those that have nothing."""
+    sought = [k for k, total in enumerate(natural) if total and weights[k] and not limited[k]]
+    weight_sought = sum(weights[k] for k in sought)
+    supply = min((natural[k] * weight_sought / weights[k] for k in sought), default=0.0)
+    # The limited domains soonest used up come first; the size is the least over how many of them are used up.
+    scarce = sorted((k for k, held in enumerate(limited) if held and weights[k]), key=lambda k: natural[k] / weights[k])
+    size = min(((supply + sum(natural[k] for k in scarce[:n])) / (1 - sum(weights[k] for k in scarce[n:]))
+                for n in range(len(scarce) + 1) if sum(weights[k] for k in scarce[n:]) < 1), default=0.0)
+    return [min(total, weight * size) if held else supply * weight / weight_sought if k in sought else 0.0
+            for k, (total, weight, held) in enumerate(zip(natural, weights, limited, strict=True))]
+
+
+def document_rate(rows: DataFrame, weights: list[float], limited: list[bool], most: float) -> Column:
     """The rate of a row of ``posteriors``, between 0 and ``most``, as an expression over its probabilities.
 
-    The targets add up to the largest total that the domains can supply
-    together without repeating documents.  If all rows have the same
-    probabilities no rates can change the mixture, and each stays 1."""
+    If all rows have the same probabilities no rates can change the mixture,
+    and each stays 1."""
     chances = [F.col(f"p{k}") for k in range(len(weights))]
     groups = stored(rows.groupBy(*chances).agg(F.sum("tokens").alias("tokens")), "domain_posteriors")
     rate = F.lit(1.0)
@@ -115,15 +136,15 @@ def document_rate(rows: DataFrame, weights: list[float], most: float) -> Column:
         return [total or 0.0 for total in groups.agg(*[F.sum(rate * p * F.col("tokens")) for p in chances]).first()]
 
     natural = totals()
-    supply = min((total / weight for total, weight in zip(natural, weights, strict=True) if weight), default=0.0)
+    targets = target_totals(natural, weights, limited)
     reached, before = natural, None
     for _ in range(ROUNDS):
         if before and all(abs(new - old) <= TOLERANCE * most_total
                           for new, old, most_total in zip(reached, before, natural, strict=True)):
             break
         # Measured against a domain's natural total, a full step never overshoots.
-        steps = [(total - weight * supply) / most_total if most_total else 0.0
-                 for total, weight, most_total in zip(reached, weights, natural, strict=True)]
+        steps = [(total - target) / most_total if most_total else 0.0
+                 for total, target, most_total in zip(reached, targets, natural, strict=True)]
         slope = reduce(Column.__add__, [p * step for p, step in zip(chances, steps, strict=True)])
         rate = F.least(F.lit(most), F.greatest(F.lit(0.0), rate - slope))
         reached, before = totals(), reached
@@ -131,11 +152,12 @@ def document_rate(rows: DataFrame, weights: list[float], most: float) -> Column:
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], most: float = 1.0,
-        labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+        labelled_rows: int = LABELLED_ROWS, unwanted: Collection[str] = UNWANTED) -> DataFrame:
     """How often each row of ``docs`` (``doc_id``, ``text``) belongs in a mixture.
 
     ``labelled`` has a ``domain`` for some ``doc_id``; ``weights`` gives each
-    domain's share of all tokens.  Returns one row per input row: ``doc_id``,
+    domain's share of all tokens, for ``unwanted`` domains the largest share:
+    if they have less text, no other text is left out for it.  Returns one row per input row: ``doc_id``,
     ``tokens``, ``domain`` (the most probable; first by name on a tie),
     ``membership`` (the probability of each domain, by name), ``rate`` and
     ``copies``, the rate made whole by a draw that depends on the id alone.
@@ -149,7 +171,7 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], most: f
     chances = F.array(*[f"p{k}" for k in range(len(domains))])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     return (
-        rows.withColumn("rate", document_rate(rows, shares, most))
+        rows.withColumn("rate", document_rate(rows, shares, [name in unwanted for name in domains], most))
         .select("doc_id", "tokens",
                 F.get(F.lit(domains), F.array_position(chances, F.array_max(chances)).cast("int") - 1).alias("domain"),
                 chances.alias("membership"), "rate", F.floor(F.col("rate") + draw).alias("copies"))

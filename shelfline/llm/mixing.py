@@ -22,7 +22,7 @@ from shelfline.llm.text import read, stored, whole
 LABELLED_ROWS = 20_000
 TERMS = 500
 CLEAR_DIFFERENCE = 5.0  # standard deviations by which a telling term's count in a domain exceeds chance
-LIFT = 3.0  # times by which it exceeds chance, so that the many common words don't outvote it
+LIFT = 3.0  # times by which its rate exceeds that outside the domain, so that the many common words don't outvote it
 SUPPORT = 0.01  # share of a domain's labelled rows that a telling term must be in, so that no group of copies makes one
 ROUNDS = 60
 TOLERANCE = 1e-3
@@ -51,12 +51,14 @@ def with_terms(docs: DataFrame) -> DataFrame:
                 F.concat(F.lit("new "), F.floor(10 * F.size("distinct") / words).cast("string")))).alias("terms"))
 
 
-def term_weights(docs: DataFrame, labelled: DataFrame, domains: list[str],
-                 labelled_rows: int) -> tuple[list[float], list[tuple[str, list[float]]]]:
+def term_weights(docs: DataFrame, labelled: DataFrame, domains: list[str], labelled_rows: int,
+                 unwanted: Collection[str] = UNWANTED) -> tuple[list[float], list[tuple[str, list[float]]]]:
     """Each domain's log weight for a text without telling terms, and what each telling term adds.
 
     At most ``labelled_rows`` labelled rows, chosen by a hash of their id, are
-    learned from; the telling terms are at most ``TERMS``."""
+    learned from; the telling terms are at most ``TERMS``.  Where there are
+    ``unwanted`` domains only their terms are telling: wanted text has many
+    languages and kinds, and one that lacks the terms of another is no worse."""
     known = labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(labelled_rows).select("doc_id", "domain")
     taken = docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
@@ -67,11 +69,16 @@ def term_weights(docs: DataFrame, labelled: DataFrame, domains: list[str],
     # A plain explode filters by the size of its array, which Spark would find for all documents, not the labelled ones.
     counts = rows.select("domain", F.explode_outer("terms").alias("term")).groupBy("term").agg(*in_domains)
     seen = reduce(Column.__add__, [F.col(f"n{k}") for k in range(len(domains))])
-    chance = [seen * size / max(total, 1) for size in sizes]
+
+    marked = [k for k, name in enumerate(domains) if name in unwanted] or range(len(domains))
+
+    def excess(n: Column, size: int) -> Column:
+        share = size / total
+        often = (n >= SUPPORT * size) & (n / size >= LIFT * (seen - n) / (total - size))
+        return F.when(often, (n - seen * share) / F.sqrt(seen * share * (1 - share)))
+
     difference = F.greatest(F.lit(0.0), F.lit(0.0), *[
-        F.when((F.col(f"n{k}") >= SUPPORT * size) & (F.col(f"n{k}") >= LIFT * chance[k]),
-               (F.col(f"n{k}") - chance[k]) / F.sqrt(chance[k]))
-        for k, size in enumerate(sizes) if size])
+        excess(F.col(f"n{k}"), size) for k, size in enumerate(sizes) if k in marked and 0 < size < total])
     telling = (counts.withColumn("difference", difference).where(F.col("difference") >= CLEAR_DIFFERENCE)
                .orderBy(F.desc("difference"), "term").limit(TERMS).drop("difference").collect())
     without = [log(size / total) if size else NEVER if total else 0.0 for size in sizes]
@@ -86,9 +93,9 @@ def term_weights(docs: DataFrame, labelled: DataFrame, domains: list[str],
 
 
 def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
-               labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+               labelled_rows: int = LABELLED_ROWS, unwanted: Collection[str] = UNWANTED) -> DataFrame:
     """``doc_id``, ``tokens`` and a column ``p0``, ``p1``... for the probability of each domain."""
-    without, weights = term_weights(docs, labelled, domains, labelled_rows)
+    without, weights = term_weights(docs, labelled, domains, labelled_rows, unwanted)
     names = F.lit([term for term, _ in weights]) if weights else F.array().cast("array<string>")
     telling = F.filter("terms", lambda term: term.isin([term for term, _ in weights]))
     rows = with_terms(docs).select("doc_id", "tokens", F.transform(
@@ -167,7 +174,7 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], most: f
     """
     domains = sorted(weights)
     shares = [weights[name] / sum(weights.values()) for name in domains]
-    rows = stored(posteriors(docs, labelled, domains, labelled_rows), "document_posteriors")
+    rows = stored(posteriors(docs, labelled, domains, labelled_rows, unwanted), "document_posteriors")
     chances = F.array(*[f"p{k}" for k in range(len(domains))])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     return (

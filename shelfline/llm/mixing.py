@@ -55,19 +55,24 @@ def term_weights(docs: DataFrame, labelled: DataFrame, domains: list[str], label
                  unwanted: Collection[str] = UNWANTED) -> tuple[list[float], list[tuple[str, list[float]]]]:
     """Each domain's log weight for a text without telling terms, and what each telling term adds.
 
-    At most ``labelled_rows`` labelled rows, chosen by a hash of their id, are
-    learned from; the telling terms are at most ``TERMS``.  Where there are
-    ``unwanted`` domains only their terms are telling: wanted text has many
-    languages and kinds, and one that lacks the terms of another is no worse."""
-    known = labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(labelled_rows).select("doc_id", "domain")
+    At most ``labelled_rows`` labelled rows of ``docs``, chosen by a hash of
+    their id, are learned from, equal texts once; the telling terms are at most
+    ``TERMS``.  Where there are ``unwanted`` domains only their terms are
+    telling: wanted text has many languages and kinds, and one that lacks the
+    terms of another is no worse."""
+    known = labelled.where(F.col("domain").isin(domains)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    sample = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(labelled_rows)
+                    .select("doc_id", "domain"), "labelled_rows")
     taken = docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
-    rows = with_terms(taken).join(F.broadcast(sample), "doc_id")
+    distinct = taken.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+    rows = with_terms(distinct).join(F.broadcast(sample), "doc_id")
     in_domains = [F.count_if(F.col("domain") == name).alias(f"n{k}") for k, name in enumerate(domains)]
-    sizes = list(sample.agg(*in_domains).first())
-    total = sum(sizes)
+    # Every row also counts under an empty term, which no text has, so that one pass gives the sizes too.
     # A plain explode filters by the size of its array, which Spark would find for all documents, not the labelled ones.
-    counts = rows.select("domain", F.explode_outer("terms").alias("term")).groupBy("term").agg(*in_domains)
+    terms = F.explode_outer(F.concat(F.array(F.lit("")), "terms"))
+    counts = stored(rows.select("domain", terms.alias("term")).groupBy("term").agg(*in_domains), "term_counts")
+    sizes = list((counts.where("term = ''").drop("term").first() or [0] * len(domains)))
+    total = sum(sizes)
     seen = reduce(Column.__add__, [F.col(f"n{k}") for k in range(len(domains))])
 
     marked = [k for k, name in enumerate(domains) if name in unwanted] or range(len(domains))

@@ -26,9 +26,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "novel")
 
-SENSITIVE = re.compile(r"credential|private|bearer|authorization|passphrase|passcode|signature|access|key|pwd|auth",
-                       re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SENSITIVE = re.compile(r"credential|private|bearer|authorization|passphrase|passcode|signature|access|key|pwd|auth"
+                       r"|password|passwd|secret|token", re.IGNORECASE | re.ASCII)
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}=*")  # "=" only pads the end; elsewhere it follows the name of a value
 CONTEXT = 64  # characters before a candidate that must name something sensitive
 SURROUNDINGS = 512  # characters on each side that the candidate is compressed with
 NOVEL = 0.68  # compressed bytes for each character; random base64 needs 0.75, hexadecimal 0.5

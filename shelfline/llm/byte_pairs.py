@@ -135,9 +135,9 @@ class BytePairs:
                 found.extend(map(self.of_word, self.word.findall(part)))
         return np.frombuffer(b"".join(found), np.int32)
 
-    def decode(self, tokens: list[int]) -> str:
+    def decode(self, tokens: list[int | None]) -> str:
         """The text of a token sequence; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.token_bytes.__getitem__, tokens)).decode(errors="replace")
+        return b"".join(self.token_bytes.get(token, b"") for token in tokens).decode(errors="replace")
 
 
 def shared_pairs(spark: SparkSession, tokenizer_file: str):
@@ -167,7 +167,9 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``encoded`` (``doc_id``, ``tokens``) with the ``text`` of every token sequence; null tokens give an empty text."""
+    """``encoded`` (``doc_id``, ``tokens``) with the ``text`` of every token sequence.
+
+    A null sequence gives an empty text; null and unknown tokens stand for nothing."""
     pairs = shared_pairs(encoded.sparkSession, tokenizer_file)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

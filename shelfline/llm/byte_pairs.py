@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 
@@ -25,12 +27,28 @@ from shelfline.llm.text import read
 
 # How byte-level vocabularies cut a text into words before merging.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 1 << 18
-LONGEST_KNOWN = 48  # characters; longer words rarely come again and would fill the memory
+SPACE_AFTER_BLANK = re.compile(r"\s ")
+MOST_KNOWN = 1 << 19
+LONGEST_KNOWN = 32  # characters; longer words rarely come again and would fill the memory
 ROWS_AT_ONCE = 500
 GONE = -1
 
 
+class Known(dict):
+    """Tokens of the strings met so far, found by ``tokens_of`` when first asked for."""
+
+    def __init__(self, tokens_of: Callable[[str], bytes]):
+        self.tokens_of = tokens_of
+
+    def __missing__(self, string: str) -> bytes:
+        found = self.tokens_of(string)
+        if len(string) <= LONGEST_KNOWN:
+            if len(self) >= MOST_KNOWN:
+                self.clear()
+            self[string] = found
+        return found
+
+
 def byte_letters() -> dict[str, int]:
     """The letter by which vocabulary files write each byte: printable Latin-1 as itself, the others from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -43,7 +61,8 @@ class BytePairs:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer_json = tokenizer_json
-        self.known: dict[str, bytes] = {}
+        self.of_word = Known(lambda word: np.array(self.merged(word), np.int32).tobytes())
+        self.after_space = Known(lambda chunk: self.of_words(" " + chunk))
 
     def __reduce__(self):
         return BytePairs, (self.tokenizer_json,)
@@ -53,11 +72,19 @@ class BytePairs:
         return json.loads(self.tokenizer_json)
 
     @cached_property
-    def merges(self) -> dict[tuple[int, int], tuple[int, int]]:
-        """Rank and result of every pair of tokens that can be merged."""
+    def ranks(self) -> dict[tuple[int, int], int]:
+        """The rank of every pair of tokens that can be merged; earlier merges rank lower."""
         ids = self.file["model"]["vocab"]
-        pairs = (pair if isinstance(pair, list) else pair.split(" ") for pair in self.file["model"]["merges"])
-        return {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+        return {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(self.merges)}
+
+    @cached_property
+    def results(self) -> list[int]:
+        """The token that each merge gives, by rank."""
+        return [self.file["model"]["vocab"][left + right] for left, right in self.merges]
+
+    @cached_property
+    def merges(self) -> list[list[str]]:
+        return [pair if isinstance(pair, list) else pair.split(" ") for pair in self.file["model"]["merges"]]
 
     @cached_property
     def special(self) -> dict[str, int]:
@@ -70,6 +97,11 @@ class BytePairs:
         entries = {token: bytes(map(letters.__getitem__, text)) for text, token in self.file["model"]["vocab"].items()}
         return entries | {token: text.encode() for text, token in self.special.items()}
 
+    @cached_property
+    def entry(self) -> defaultdict[int, bytes]:
+        """What each token stands for; unknown ones stand for nothing."""
+        return defaultdict(bytes, self.token_bytes)
+
     @cached_property
     def of_byte(self) -> list[int]:
         single = {entry[0]: token for token, entry in self.token_bytes.items() if len(entry) == 1}
@@ -86,58 +118,57 @@ class BytePairs:
 
     def merged(self, word: str) -> list[int]:
         """The tokens of one word."""
-        tokens = [self.of_byte[byte] for byte in word.encode()]
-        size = len(tokens)
+        tokens = list(map(self.of_byte.__getitem__, word.encode()))
+        size, results, rank_of = len(tokens), self.results, self.ranks.get
         following, preceding = list(range(1, size + 1)), list(range(-1, size - 1))
-
-        def entry(at: int) -> tuple[int, int, int, int, int] | None:
-            """How the symbol at a place merges with the one after it."""
-            pair = tokens[at], tokens[following[at]]
-            found = self.merges.get(pair)
-            return found and (found[0], at, *pair, found[1])
-
-        queue = [found for at in range(size - 1) if (found := entry(at))]
+        # The rank at which each symbol now merges with the one after it, if it can.
+        ranks = [*map(rank_of, zip(tokens, tokens[1:], strict=False)), None]
+        # A queue entry is one number: rank first, then the place.
+        queue = [rank * size + at for at, rank in enumerate(ranks) if rank is not None]
         heapify(queue)
         while queue:
-            _, at, left, right, result = heappop(queue)
+            rank, at = divmod(heappop(queue), size)
+            if ranks[at] != rank:
+                continue  # one of the two symbols has changed since
             taken = following[at]
-            if tokens[at] != left or taken == size or tokens[taken] != right:
-                continue
-            tokens[at], tokens[taken] = result, GONE
-            following[at] = following[taken]
-            if following[at] < size:
-                preceding[following[at]] = at
-                if found := entry(at):
-                    heappush(queue, found)
-            if preceding[at] >= 0 and (found := entry(preceding[at])):
-                heappush(queue, found)
+            after, before = following[taken], preceding[at]
+            tokens[at], tokens[taken], ranks[taken] = results[rank], GONE, None
+            following[at], ranks[at] = after, None
+            if after < size:
+                preceding[after] = at
+                ranks[at] = new = rank_of((tokens[at], tokens[after]))
+                if new is not None:
+                    heappush(queue, new * size + at)
+            if before >= 0:
+                ranks[before] = new = rank_of((tokens[before], tokens[at]))
+                if new is not None:
+                    heappush(queue, new * size + before)
         return [token for token in tokens if token != GONE]
 
-    def of_word(self, word: str) -> bytes:
-        """The tokens of one word as 32-bit numbers; those of short words are remembered."""
-        found = self.known.get(word)
-        if found is None:
-            found = np.array(self.merged(word), np.int32).tobytes()
-            if len(word) <= LONGEST_KNOWN:
-                if len(self.known) >= KNOWN_WORDS:
-                    self.known.clear()
-                self.known[word] = found
-        return found
+    def of_words(self, text: str) -> bytes:
+        """The tokens of a text without special tokens, as 32-bit numbers."""
+        return b"".join(map(self.of_word.__getitem__, self.word.findall(text)))
+
+    def of_part(self, text: str) -> bytes:
+        """The same, faster: no word reaches over the space after it.
+
+        Only white space does, so a text without white space before a space
+        can be cut at its spaces, and most of what follows one is known."""
+        if SPACE_AFTER_BLANK.search(text):
+            return self.of_words(text)
+        first, *chunks = text.split(" ")
+        return self.of_words(first) + b"".join(map(self.after_space.__getitem__, chunks))
 
     def encode(self, text: str) -> np.ndarray:
         """The tokens of a text."""
         parts = self.special_string.split(text) if self.special_string else [text]
-        found = []
-        for at, part in enumerate(parts):
-            if at % 2:  # what the pattern matched
-                found.append(np.array([self.special[part]], np.int32).tobytes())
-            else:
-                found.extend(map(self.of_word, self.word.findall(part)))
+        # Every second part is what the pattern matched.
+        found = [np.array([self.special[part]], np.int32).tobytes() if at % 2 else self.of_part(part) for at, part in enumerate(parts)]
         return np.frombuffer(b"".join(found), np.int32)
 
-    def decode(self, tokens: list[int | None]) -> str:
+    def decode(self, tokens: list[int]) -> str:
         """The text of a token sequence; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(self.token_bytes.get(token, b"") for token in tokens).decode(errors="replace")
+        return b"".join(map(self.entry.__getitem__, tokens)).decode(errors="replace")
 
 
 def shared_pairs(spark: SparkSession, tokenizer_file: str):
@@ -176,7 +207,8 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 rows = batch.slice(at, ROWS_AT_ONCE)
-                texts = [pairs.value.decode(tokens.as_py() or []) for tokens in rows["tokens"]]
+                sequences = (tokens.values.fill_null(GONE).to_numpy().tolist() if tokens.is_valid else [] for tokens in rows["tokens"])
+                texts = list(map(pairs.value.decode, sequences))
                 yield pa.record_batch({"doc_id": rows["doc_id"], "tokens": rows["tokens"], "text": pa.array(texts, pa.string())})
 
     rows = encoded.select("doc_id", "tokens")

@@ -41,6 +41,7 @@ def terms(text: str) -> list[bytes]:
 def term_counts(docs: DataFrame) -> DataFrame:
     """How often each term occurs in each language and source (``n``), and in how many texts (``docs``).
 
+    Tasks add up what they read, so a term has a few rows for each source.
     Every language and source also has an empty term, so that those without
     terms are not lost."""
 
@@ -48,9 +49,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
         occurrences, texts = counts
         found = [b"", *occurrences]
         return pa.record_batch([
-            pa.array([lang] * len(found), pa.string()), pa.array([source] * len(found), pa.string()),
-            pa.array(found, pa.binary()).cast(pa.string()), pa.array([occurrences[term] for term in found], pa.int64()),
-            pa.array([texts[term] for term in found], pa.int64())], schema=COUNTS)
+            pa.repeat(lang, len(found)), pa.repeat(source, len(found)), pa.array(found, pa.binary()).cast(pa.string()),
+            pa.array([0, *occurrences.values()], pa.int64()), pa.array([texts[term] for term in found], pa.int64())], schema=COUNTS)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[tuple[str, str], tuple[Counter, Counter]] = {}
@@ -69,18 +69,20 @@ def term_counts(docs: DataFrame) -> DataFrame:
         yield from (of_group(*group, counts) for group, counts in groups.items())
 
     rows = docs.select(*[whole(F.col(name).cast("string")).alias(name) for name in ("lang", "source", "text")])
-    counted = rows.mapInArrow(of_batches, "lang string, source string, term string, n long, docs long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return rows.mapInArrow(of_batches, "lang string, source string, term string, n long, docs long")
 
 
-def numbered_terms(counts: DataFrame, least_documents: int) -> DataFrame:
-    """The terms that each language keeps, with their number within a part of its vocabulary and the part's size."""
-    kept = stored(counts.where("term != ''").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-                  .where(F.col("docs") >= least_documents).drop("docs"), "kept_terms")
-    parts = 1 + kept.count() // TERMS_TOGETHER
-    part = kept.withColumn("part", F.pmod(F.xxhash64("term"), F.lit(parts)))
-    of_part = Window.partitionBy("lang", "part")
-    return part.withColumns({"id": F.row_number().over(of_part.orderBy("term")), "part_terms": F.count(F.lit(1)).over(of_part)})
+def kept_terms(counts: DataFrame, least_documents: int) -> DataFrame:
+    """The terms that each language keeps, with their count there (``lang_n``) and the ``sources`` that use them.
+
+    The empty term of every language stays too.  Rows are dealt by term once;
+    adding up by source and then by language needs no further shuffle."""
+    in_source = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return (
+        in_source.groupBy("lang", "term")
+        .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("sources"))
+        .where((F.col("docs") >= least_documents) | (F.col("term") == "")).drop("docs")
+    )
 
 
 def chance(n: Column, total: Column) -> Column:
@@ -89,14 +91,6 @@ def chance(n: Column, total: Column) -> Column:
     return F.lit(1) + F.call_function("div", (n.cast(wide) + 1) * F.lit(CHANCES).cast("decimal(10,0)"), total.cast(wide))
 
 
-def chances(n: np.ndarray, total: int) -> np.ndarray:
-    """The same for an array of counts, three digits at a time so that no product overflows."""
-    rest, found = n + 1, 0
-    for _ in range(3):
-        found, rest = 1000 * found + 1000 * rest // total, 1000 * rest % total
-    return found + 1
-
-
 def price(p: np.ndarray, q: np.ndarray) -> int:
     """What the chances ``p`` cost against the chances ``q``."""
     return int(((p - q) * (p - q) // q).sum())
@@ -105,47 +99,64 @@ def price(p: np.ndarray, q: np.ndarray) -> int:
 def price_both_ways(a: tuple[np.ndarray, np.ndarray, int], b: tuple[np.ndarray, np.ndarray, int], terms: int) -> tuple[int, int]:
     """The price of two sources against each other in a part of the vocabulary with ``terms`` terms.
 
-    A source is given as the sorted numbers of its terms, their counts and its
-    total.  The terms of the shorter list leap through the longer one, each by
-    a binary search, so a small source costs little beside a large one."""
+    A source is given as the sorted numbers of its terms, their chances and
+    the chance of any other term.  The terms of the shorter list leap through
+    the longer one, each by a binary search, so a small source costs little
+    beside a large one."""
     if len(a[0]) > len(b[0]):
         return price_both_ways(b, a, terms)[::-1]
-    (few, n_few, total_few), (many, n_many, total_many) = a, b
+    (few, p, no_p), (many, q, no_q) = a, b
     at = np.searchsorted(many, few)
     common = np.zeros(len(few), bool)
     inside = at < len(many)
     common[inside] = many[at[inside]] == few[inside]
     alone = np.ones(len(many), bool)
     alone[at[common]] = False
-    p, q = chances(n_few, total_few), chances(n_many, total_many)
-    no_p, no_q = chances(np.zeros(1, np.int64), total_few), chances(np.zeros(1, np.int64), total_many)
     absent = terms - len(few) - int(alone.sum())
+    no_p, no_q = np.array([no_p]), np.array([no_q])
     pairs = [(p[common], q[at[common]]), (p[~common], no_q), (no_p, q[alone])]
     return (sum(price(x, y) for x, y in pairs) + absent * price(no_p, no_q),
             sum(price(y, x) for x, y in pairs) + absent * price(no_q, no_p))
 
 
-def priced_pairs(found: DataFrame, groups: DataFrame, parts: DataFrame) -> DataFrame:
+def source_arrays(kept: DataFrame, groups: DataFrame) -> DataFrame:
+    """The terms of every source as sorted arrays, one row for each part of its language's vocabulary.
+
+    ``ids`` are the terms' numbers in their part, ``chances`` their chances in
+    the source, ``other`` is the chance of a term that it lacks, and
+    ``part_terms`` counts the part's terms.  The empty term has number 0; it
+    makes sure that every source has a row in some part, and counts nothing."""
+    parts = 1 + kept.count() // TERMS_TOGETHER
+    # The empty term goes into every part, so all sources of a language meet in all parts.
+    part = F.when(F.col("term") == "", F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(
+        F.array(F.pmod(F.xxhash64("term"), F.lit(parts)).cast("int")))
+    of_part = Window.partitionBy("lang", "part")
+    numbered = kept.select("lang", "term", "sources", F.explode(part).alias("part")).select(
+        "lang", "part", "sources", (F.row_number().over(of_part.orderBy("term")) - 1).alias("id"),
+        (F.count(F.lit(1)).over(of_part) - 1).alias("part_terms"))
+    used = numbered.select("lang", "part", "part_terms", "id", F.inline("sources"))
+    arrays = used.groupBy("lang", "part", "source").agg(
+        F.first("part_terms").alias("part_terms"), F.array_sort(F.collect_list(F.struct("id", "n"))).alias("terms"))
+    terms = F.filter("terms", lambda term: term["id"] > 0)
+    return arrays.join(groups, ["lang", "source"]).select(
+        "lang", "part", "part_terms", "source", F.transform(terms, lambda term: term["id"]).alias("ids"),
+        F.transform(terms, lambda term: chance(term["n"], F.col("total"))).alias("chances"),
+        F.when(F.col("total") > 0, chance(F.lit(0), F.col("total"))).otherwise(F.lit(1)).alias("other"))
+
+
+def priced_pairs(arrays: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``item`` (each other source of the language) and ``value``.
 
-    ``found`` has the kept terms of every source, ``groups`` the totals of
-    all sources and ``parts`` the parts of every vocabulary.  Both sources of
-    a pair meet in one row for each part."""
-    arrays = found.groupBy("lang", "source", "part").agg(F.array_sort(F.collect_list(F.struct("id", "n"))).alias("terms"))
-    blocks = stored(
-        groups.join(parts, "lang").join(arrays, ["lang", "source", "part"], "left")
-        .select("lang", "part", "part_terms", "source", "total",
-                *[F.coalesce(F.col(f"terms.{name}").cast("array<long>"), F.array().cast("array<long>")).alias(name) for name in ("id", "n")]),
-        "source_terms")
-    a = blocks.select("lang", "part", "part_terms", *[F.col(name).alias(f"{name}_a") for name in ("source", "total", "id", "n")])
-    b = blocks.select("lang", "part", *[F.col(name).alias(f"{name}_b") for name in ("source", "total", "id", "n")])
+    Both sources of a pair meet in one row for each part of the vocabulary."""
+    a = arrays.select("lang", "part", "part_terms", *[F.col(name).alias(f"{name}_a") for name in ("source", "ids", "chances", "other")])
+    b = arrays.select("lang", "part", *[F.col(name).alias(f"{name}_b") for name in ("source", "ids", "chances", "other")])
     pairs = a.join(b, ["lang", "part"]).where("source_a < source_b")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             def side(name: str, row: int) -> tuple[np.ndarray, np.ndarray, int]:
-                ids, n = (batch[f"{column}_{name}"][row].values.to_numpy() for column in ("id", "n"))
-                return ids, n, batch[f"total_{name}"][row].as_py()
+                ids, chances = (batch[f"{column}_{name}"][row].values.to_numpy() for column in ("ids", "chances"))
+                return ids, chances, batch[f"other_{name}"][row].as_py()
 
             values = [price_both_ways(side("a", row), side("b", row), terms) for row, terms in enumerate(batch["part_terms"].to_pylist())]
             yield pa.record_batch({
@@ -160,11 +171,11 @@ def priced_pairs(found: DataFrame, groups: DataFrame, parts: DataFrame) -> DataF
         F.struct(F.col("source_b").alias("source"), F.col("source_a").alias("item"), F.col("b_to_a").alias("value")))))
 
 
-def telling_terms(found: DataFrame, groups: DataFrame) -> DataFrame:
+def telling_terms(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """The terms that a source uses more than its language does, with what each costs against the language."""
     p, q = F.col("p"), F.col("q")
     return (
-        found.join(groups, ["lang", "source"])
+        kept.where("term != ''").select("lang", "term", "lang_n", F.inline("sources")).join(groups, ["lang", "source"])
         .select("lang", "source", F.col("term").alias("item"), chance(F.col("n"), F.col("total")).alias("p"),
                 chance(F.col("lang_n"), F.col("lang_total")).alias("q"))
         .where(p > q).select("lang", "source", "item", F.call_function("div", (p - q) * (p - q), q).alias("value"))
@@ -180,26 +191,21 @@ def audit(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: in
     values come first, ties in the order of their UTF-8 bytes.  Null texts,
     languages and sources count as empty ones; a language that keeps no term
     has pairs of value 0 and no terms.  Repeated rows count each time."""
-    counts = stored(term_counts(docs), "term_counts")
-    kept = stored(numbered_terms(counts, least_documents), "numbered_terms")
-    found = stored(counts.join(kept, ["lang", "term"]).drop("docs"), "source_term_counts")
-    languages = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_n"))
-    in_source = found.groupBy("lang", "source").agg(F.sum("n").alias("source_n"))
-    zero = F.lit(0).cast("long")
+    kept = stored(kept_terms(term_counts(docs), least_documents), "kept_terms")
+    terms = F.sum((F.col("term") != "").cast("long")).alias("terms")
+    languages = kept.groupBy("lang").agg(terms, F.sum("lang_n").alias("lang_n"))
     groups = stored(
-        counts.where("term = ''").select("lang", "source").join(languages, "lang", "left").join(in_source, ["lang", "source"], "left")
-        .select("lang", "source", (F.coalesce("source_n", zero) + F.coalesce("terms", zero)).alias("total"),
-                (F.coalesce("lang_n", zero) + F.coalesce("terms", zero)).alias("lang_total")), "source_totals")
-    # A language without kept terms still has one, empty part, so that its sources meet.
-    parts = groups.select("lang").distinct().join(kept.select("lang", "part", "part_terms").distinct(), "lang", "left").select(
-        "lang", F.coalesce("part", zero).alias("part"), F.coalesce("part_terms", zero).alias("part_terms"))
+        kept.select("lang", F.inline("sources")).groupBy("lang", "source").agg(F.sum("n").alias("source_n")).join(languages, "lang")
+        .select("lang", "source", (F.col("source_n") + F.col("terms")).alias("total"), (F.col("lang_n") + F.col("terms")).alias("lang_total")),
+        "source_totals")
+    arrays = stored(source_arrays(kept, groups), "source_terms")
 
     def ranked(rows: DataFrame, part: str) -> DataFrame:
         order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
         return rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
 
-    return ranked(priced_pairs(found, groups, parts), "pair").unionByName(
-        ranked(telling_terms(found, groups), "term").where(F.col("rank") <= top_terms))
+    return ranked(priced_pairs(arrays), "pair").unionByName(
+        ranked(telling_terms(kept, groups), "term").where(F.col("rank") <= top_terms))
 
 
 def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:

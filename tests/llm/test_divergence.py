@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.llm import divergence
 
@@ -59,11 +60,11 @@ def test_equals_a_plain_count(spark, monkeypatch, terms_together, counts_at_once
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 3, 7)
 
 
-def test_chances_of_large_counts_are_exact():
-    import numpy as np
-
-    counts, total = np.array([0, 1, 10**14, 9 * 10**14 - 1]), 9 * 10**14
-    assert divergence.chances(counts, total).tolist() == [1 + 10**9 * (int(n) + 1) // total for n in counts]
+def test_chances_of_large_counts_are_exact(spark):
+    total = 9 * 10**14
+    counts = [0, 1, 10**14, total - 1]
+    rows = spark.createDataFrame([(n,) for n in counts], "n long").select(divergence.chance(F.col("n"), F.lit(total)))
+    assert [row[0] for row in rows.collect()] == [1 + 10**9 * (n + 1) // total for n in counts]
 
 
 def test_no_documents(spark):

@@ -23,7 +23,6 @@ from shelfline.llm.text import read, stored, whole
 
 LEAST_DOCUMENTS = 3  # in a language, for a term to be kept
 TOP_TERMS = 200
-CHANCES = 10**9  # chances are counted in billionths
 TERMS_TOGETHER = 4096  # terms in one part of a vocabulary, about
 COUNTS_AT_ONCE = 1 << 19  # counts that a task holds before it passes them on
 
@@ -86,9 +85,14 @@ def kept_terms(counts: DataFrame, least_documents: int) -> DataFrame:
 
 
 def chance(n: Column, total: Column) -> Column:
-    """The smoothed chance of a term that occurs ``n`` times, ``total`` being all occurrences and all kept terms."""
-    wide = "decimal(19,0)"
-    return F.lit(1) + F.call_function("div", (n.cast(wide) + 1) * F.lit(CHANCES).cast("decimal(10,0)"), total.cast(wide))
+    """The smoothed chance of a term that occurs ``n`` times, ``total`` being all occurrences and all kept terms.
+
+    The quotient is taken three digits at a time, so whole numbers up to 9e15
+    neither overflow nor need wider arithmetic."""
+    rest, found = n + 1, F.lit(0).cast("long")
+    for _ in range(3):
+        found, rest = 1000 * found + F.call_function("div", 1000 * rest, total), 1000 * rest % total
+    return found + 1
 
 
 def price(p: np.ndarray, q: np.ndarray) -> int:
@@ -134,14 +138,13 @@ def source_arrays(kept: DataFrame, groups: DataFrame) -> DataFrame:
     numbered = kept.select("lang", "term", "sources", F.explode(part).alias("part")).select(
         "lang", "part", "sources", (F.row_number().over(of_part.orderBy("term")) - 1).alias("id"),
         (F.count(F.lit(1)).over(of_part) - 1).alias("part_terms"))
-    used = numbered.select("lang", "part", "part_terms", "id", F.inline("sources"))
+    used = numbered.select("lang", "part", "part_terms", "id", F.inline("sources")).join(groups, ["lang", "source"])
+    of_term = F.when(F.col("id") > 0, F.struct("id", chance(F.col("n"), F.col("total")).alias("chance")))
     arrays = used.groupBy("lang", "part", "source").agg(
-        F.first("part_terms").alias("part_terms"), F.array_sort(F.collect_list(F.struct("id", "n"))).alias("terms"))
-    terms = F.filter("terms", lambda term: term["id"] > 0)
-    return arrays.join(groups, ["lang", "source"]).select(
-        "lang", "part", "part_terms", "source", F.transform(terms, lambda term: term["id"]).alias("ids"),
-        F.transform(terms, lambda term: chance(term["n"], F.col("total"))).alias("chances"),
-        F.when(F.col("total") > 0, chance(F.lit(0), F.col("total"))).otherwise(F.lit(1)).alias("other"))
+        F.first("part_terms").alias("part_terms"), F.first("total").alias("total"), F.array_sort(F.collect_list(of_term)).alias("terms"))
+    return arrays.select(
+        "lang", "part", "part_terms", "source", F.col("terms.id").alias("ids"), F.col("terms.chance").alias("chances"),
+        F.when(F.col("total") > 0, chance(F.lit(0).cast("long"), F.col("total"))).otherwise(F.lit(1)).alias("other"))
 
 
 def priced_pairs(arrays: DataFrame) -> DataFrame:

@@ -36,7 +36,6 @@ class LastingTables:
         self.parts: dict[str, list[str]] = state.get("parts", {})
         self.notes: dict[str, Any] = state.get("notes", {})
         self.added: dict[str, list[str]] = {}
-        self.run = f"run={self.runs + 1}-{uuid.uuid4().hex[:8]}"
 
     def _rows(self, table: str, parts: list[str], schema: StructType | str) -> DataFrame:
         if not parts:
@@ -46,14 +45,15 @@ class LastingTables:
         return rows.drop("run")  # the runs' folders look like a column's values
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
-        """The rows of all committed runs; none if the table does not exist yet."""
-        return self._rows(table, self.parts.get(table, []), schema)
+        """The rows of all committed runs and of this one; none if the table does not exist yet."""
+        return self._rows(table, self.parts.get(table, []) + self.added.get(table, []), schema)
 
     def add(self, table: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``rows`` for this run and read them back; they count after ``commit``."""
-        write_table(rows, f"{self.folder}/{table}/{self.run}", partition_by)
-        self.added.setdefault(table, []).append(self.run)
-        return self._rows(table, [self.run], rows.schema)
+        """Write ``rows`` for this run and read them back; others see them after ``commit``."""
+        part = f"run={self.runs + 1}-{uuid.uuid4().hex[:8]}"
+        write_table(rows, f"{self.folder}/{table}/{part}", partition_by)
+        self.added.setdefault(table, []).append(part)
+        return self._rows(table, [part], rows.schema)
 
     def restart(self, *tables: str) -> None:
         """Leave out what earlier runs added to these tables, from the next commit on."""
@@ -69,27 +69,32 @@ class LastingTables:
             self.parts[table] = self.parts.get(table, []) + parts
         write_note(self.spark, f"{self.folder}/commits/{self.runs:010d}.json",
                    json.dumps({"runs": self.runs, "parts": self.parts, "notes": self.notes}))
-        self.added, self.run = {}, f"run={self.runs + 1}-{uuid.uuid4().hex[:8]}"
+        self.added = {}
 
 
-def add_unseen(tables: LastingTables, table: str, rows: DataFrame) -> DataFrame:
-    """Add the distinct ``rows`` that ``table`` lacks, and return them.
-
-    The table is cut into buckets by the hash of a whole row.  Only the
-    buckets of the given rows are read, and only their matches leave the scan
-    when the given rows are few.  Nulls are equal to each other."""
-    names = rows.columns
-    bucket = F.pmod(F.xxhash64(*names), F.lit(BUCKETS)).cast("int")
-    given = rows.distinct().withColumn("bucket", bucket)
+def in_buckets(rows: DataFrame) -> DataFrame:
+    """Each row with the ``bucket`` that the hash of all its values names."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(BUCKETS)).cast("int"))
+
+
+def seen(tables: LastingTables, table: str, rows: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``table``, written by :func:`add_in_buckets`, has already.
+
+    Only the buckets of the given rows are read, and if these are few, only
+    their matches leave the scan.  Nulls are equal to each other."""
+    given = in_buckets(rows)
     known = tables.read(table, given.schema)
-    if table in tables.parts:
-        touched = [row["bucket"] for row in given.select("bucket").distinct().collect()]
-        known = known.where(F.col("bucket").isin(touched))
-        given = given.join(matches(known, given, names), [given[name].eqNullSafe(F.col(f"_{name}")) for name in names], "left_anti")
-    return tables.add(table, given.repartition("bucket"), ["bucket"]).select(*names)
+    touched = [row["bucket"] for row in given.select("bucket").distinct().collect()]
+    same = [known[name].eqNullSafe(rows[name]) for name in rows.columns]
+    return known.where(F.col("bucket").isin(touched)).join(rows, same, "left_semi").drop("bucket").distinct()
 
 
-def matches(known: DataFrame, given: DataFrame, names: list[str]) -> DataFrame:
-    """The rows of ``known``, their columns marked with an underscore, that occur in ``given``."""
-    marked = known.select(*[F.col(name).alias(f"_{name}") for name in names])
-    return marked.join(given.select(*names), [marked[f"_{name}"].eqNullSafe(F.col(name)) for name in names], "left_semi")
+def add_in_buckets(tables: LastingTables, table: str, rows: DataFrame) -> DataFrame:
+    return tables.add(table, in_buckets(rows).repartition("bucket"), ["bucket"]).drop("bucket")
+
+
+def add_unseen(tables: LastingTables, table: str, rows: DataFrame) -> DataFrame:
+    """Add the distinct ``rows`` that ``table`` lacks, and return them."""
+    known = seen(tables, table, rows)
+    same = [rows[name].eqNullSafe(known[name]) for name in rows.columns]
+    return add_in_buckets(tables, table, rows.join(known, same, "left_anti").distinct())

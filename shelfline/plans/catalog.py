@@ -7,6 +7,8 @@ the input tables, and returns a DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,38 +17,65 @@ from shelfline.operators.cleaning import split_books as split_book_rows
 from shelfline.operators.mapping import harmonize_genres as harmonize_genre_rows
 from shelfline.operators.mapping import latest_per_key, map_formats as map_format_rows, map_genre_levels, reroot_genres
 from shelfline.operators.standardize import CATALOG_COLUMNS, standardize
-from shelfline.plans.materialize import materialized
+from shelfline.plans.materialize import digest_of, materialized
+from shelfline.session import work_dir
+from shelfline.sources.lasting import LastingTables
 from shelfline.sources.sinks import write_table
-from shelfline.sources.tables import RAW_TABLES, read_raw, read_table
+from shelfline.sources.storage import list_files
+from shelfline.sources.tables import RAW_TABLES, SCHEMAS, read_table, spread, table_path
 
 STORE_ORDER = ("B", "C", "L")
 
 
 # ------------------------------------------------------------- store tables
 
-def store_job_dir(spark: SparkSession, base_dir: str, store: str) -> str:
-    """Run (once per input) the standardization job of one store.
-
-    Writes ``canonical`` (the store's catalogue rows with their source order
-    ``line_no``); store B also writes ``non_books`` (quarantined raw rows,
-    unchanged) and ``category_paths`` (distinct Category_ID and raw path).
-    """
-    def build(path: str) -> None:
-        raw = read_raw(spark, base_dir, store)
-        if store == "B":
-            _, non_books = split_book_rows(raw)
-            write_table(non_books, f"{path}/non_books")
-        table = standardize(raw, store)
-        write_table(table, f"{path}/canonical")
-        if store == "B":
-            canonical = spark.read.parquet(f"{path}/canonical")
-            write_table(canonical.select("Category_ID", "Category_Path").distinct(), f"{path}/category_paths")
-
-    return materialized(spark, f"store_{store.lower()}", base_dir, (RAW_TABLES[store],), build)
+def add_records(tables: LastingTables, store: str, records: DataFrame) -> DataFrame:
+    """Standardize raw records that follow all earlier ones and add them to a store's tables.
+
+    ``canonical`` gets the catalogue rows, which are returned, under the next
+    free IDs.  Store B also has ``non_books`` (quarantined raw rows, unchanged)
+    and ``category_paths`` (distinct Category_ID and raw path of each run)."""
+    start = tables.notes.get("books", 0)
+    rows = tables.add("canonical", standardize(records, store, id_start=F.lit(start).cast("long")))
+    if store == "B":
+        tables.add("non_books", split_book_rows(records)[1])
+        tables.add("category_paths", rows.select("Category_ID", "Category_Path").distinct())
+    tables.notes["books"] = start + rows.count()
+    return rows
+
+
+def store_tables(spark: SparkSession, base_dir: str, store: str) -> LastingTables:
+    """A store's standardized tables, brought up to date with its raw record files.
+
+    They last from session to session.  Files added since are standardized
+    alone if their records follow the earlier ones by ``line_no``; if they
+    don't, or if a file has changed or gone, all are standardized anew."""
+    tables = LastingTables(spark, f"{work_dir(spark)}/stores/{store}-{digest_of(base_dir)}")
+    files = [list(file) for file in list_files(spark, table_path(base_dir, RAW_TABLES[store]))]
+    taken = tables.notes.get("files")
+    if files == taken:
+        return tables
+    new = [file for file in files if file not in (taken or [])]
+    records = spark.read.schema(SCHEMAS[RAW_TABLES[store]]).parquet(*[path for path, *_ in new]) if new and taken else None
+    if records is not None:
+        first = records.agg(F.min("line_no")).first()[0]
+        follow = len(new) + len(taken) == len(files) and (first is None or first > tables.notes["last_line"])
+    if records is None or not follow:
+        tables.restart("canonical", "non_books", "category_paths")
+        tables.notes = {"last_line": -1}
+        records = spark.read.schema(SCHEMAS[RAW_TABLES[store]]).parquet(table_path(base_dir, RAW_TABLES[store]))
+    last = records.agg(F.max("line_no")).first()[0]
+    add_records(tables, store, spread(records))
+    tables.notes |= {"files": files, "last_line": tables.notes["last_line"] if last is None else last}
+    try:
+        tables.commit()
+    except FileExistsError:  # another session was faster
+        return store_tables(spark, base_dir, store)
+    return tables
 
 
 def store_table(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store_job_dir(spark, base_dir, store)}/canonical").select(*CATALOG_COLUMNS)
+    return store_tables(spark, base_dir, store).read("canonical").select(*CATALOG_COLUMNS)
 
 
 def standardize_store_b(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,22 +95,12 @@ def standardize_store_l(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- catalogue
 
-def catalog_dir(spark: SparkSession, base_dir: str) -> str:
-    """Write the combined catalogue once, partitioned by store."""
-    def build(path: str) -> None:
-        parts = [store_table(spark, base_dir, s) for s in STORE_ORDER]
-        union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        write_table(union, f"{path}/catalog", partition_by=["store"])
-
-    return materialized(spark, "catalog", base_dir, tuple(RAW_TABLES.values()), build)
-
-
 def build_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three stores stacked into one catalogue (B, C, L), duplicates kept.
 
     Rows carry ``store`` and ``line_no``, so the catalogue order (store, then
     source position) can always be restored."""
-    return spark.read.parquet(f"{catalog_dir(spark, base_dir)}/catalog").select(*CATALOG_COLUMNS)
+    return reduce(DataFrame.unionByName, [store_table(spark, base_dir, store) for store in STORE_ORDER])
 
 
 def filter_store(spark: SparkSession, base_dir: str, prefix: str = "C") -> DataFrame:
@@ -178,12 +197,12 @@ def harmonize_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def non_books(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store B raw rows quarantined as non-books."""
-    return spark.read.parquet(f"{store_job_dir(spark, base_dir, 'B')}/non_books")
+    return store_tables(spark, base_dir, "B").read("non_books")
 
 
 def category_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct store B (Category_ID, Category_Path) pairs; IDs may collide."""
-    return spark.read.parquet(f"{store_job_dir(spark, base_dir, 'B')}/category_paths")
+    return store_tables(spark, base_dir, "B").read("category_paths").distinct()
 
 
 # Reference SQL over the input tables, used by tests to check read_mapping.

@@ -16,7 +16,6 @@ from shelfline.plans.catalog import (
     RELEVANT_FIELDS,
     build_catalog,
     harmonize_catalog,
-    store_job_dir,
     standardize_store_b,
 )
 from shelfline.session import fresh_dir
@@ -156,7 +155,3 @@ def write_dimensions(spark: SparkSession, base_dir: str, out_dir: str | None = N
     for c in counts:
         result = result.unionByName(c)
     return result
-
-
-def category_paths(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{store_job_dir(spark, base_dir, 'B')}/category_paths")

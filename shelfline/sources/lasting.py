@@ -35,6 +35,7 @@ class LastingTables:
         self.runs: int = state.get("runs", 0)
         self.parts: dict[str, list[str]] = state.get("parts", {})
         self.notes: dict[str, Any] = state.get("notes", {})
+        self.schemas: dict[str, str] = state.get("schemas", {})
         self.added: dict[str, list[str]] = {}
 
     def _rows(self, table: str, parts: list[str], schema: StructType | str) -> DataFrame:
@@ -44,8 +45,11 @@ class LastingTables:
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{part}" for part in parts])
         return rows.drop("run")  # the runs' folders look like a column's values
 
-    def read(self, table: str, schema: StructType | str) -> DataFrame:
-        """The rows of all committed runs and of this one; none if the table does not exist yet."""
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """The rows of all committed runs and of this one.
+
+        ``schema`` is needed only where the table may not exist yet; it is empty then."""
+        schema = schema or StructType.fromJson(json.loads(self.schemas[table]))
         return self._rows(table, self.parts.get(table, []) + self.added.get(table, []), schema)
 
     def add(self, table: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -53,6 +57,7 @@ class LastingTables:
         part = f"run={self.runs + 1}-{uuid.uuid4().hex[:8]}"
         write_table(rows, f"{self.folder}/{table}/{part}", partition_by)
         self.added.setdefault(table, []).append(part)
+        self.schemas[table] = rows.schema.json()
         return self._rows(table, [part], rows.schema)
 
     def restart(self, *tables: str) -> None:
@@ -68,7 +73,7 @@ class LastingTables:
         for table, parts in self.added.items():
             self.parts[table] = self.parts.get(table, []) + parts
         write_note(self.spark, f"{self.folder}/commits/{self.runs:010d}.json",
-                   json.dumps({"runs": self.runs, "parts": self.parts, "notes": self.notes}))
+                   json.dumps({"runs": self.runs, "parts": self.parts, "notes": self.notes, "schemas": self.schemas}))
         self.added = {}
 
 

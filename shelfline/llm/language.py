@@ -139,8 +139,10 @@ def predict(docs: DataFrame, languages: list[str], model: PieceModel) -> DataFra
     others = [field for field in docs.schema if field.name != "text"]
 
     def language(text: str | None) -> tuple[str, float]:
+        if not languages:
+            return UNDETERMINED, 0.0
         *scores, letters = table.value.total((text or "").split())
-        if not letters or not scores:
+        if not letters:
             return UNDETERMINED, 0.0
         chances = np.exp(np.array(scores) - max(scores))
         best = int(chances.argmax())

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from functools import reduce
+from json import dumps
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.text import read, stored, whole
 
 LABELLED_ROWS = 20_000
-TERMS = 500
+TERM_BUCKETS = 1 << 12
 CLEAR_DIFFERENCE = 5.0  # standard deviations by which a telling term's count in a domain exceeds chance
 LIFT = 3.0  # times by which its rate exceeds that outside the domain, so that the many common words don't outvote it
 SUPPORT = 0.01  # share of a domain's labelled rows that a telling term must be in, so that no group of copies makes one
@@ -51,13 +52,18 @@ def with_terms(docs: DataFrame) -> DataFrame:
                 F.concat(F.lit("new "), F.floor(10 * F.size("distinct") / words).cast("string")))).alias("terms"))
 
 
+def bucket_of(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("int")
+
+
 def term_weights(docs: DataFrame, labelled: DataFrame, domains: list[str], labelled_rows: int,
-                 unwanted: Collection[str] = UNWANTED) -> tuple[list[float], list[tuple[str, list[float]]]]:
-    """Each domain's log weight for a text without telling terms, and what each telling term adds.
+                 unwanted: Collection[str] = UNWANTED) -> tuple[list[float], list[tuple[int, str, list[float]]]]:
+    """Each domain's log weight for a text without telling terms, and what each telling term adds, with its bucket.
 
     At most ``labelled_rows`` labelled rows of ``docs``, chosen by a hash of
-    their id, are learned from, equal texts once; the telling terms are at most
-    ``TERMS``.  Where there are ``unwanted`` domains only their terms are
+    their id, are learned from, equal texts once.  As a telling term is in a
+    fixed share of a domain's texts, there are at most ``1 / SUPPORT`` times as
+    many as a text has words; all of them count.  Where there are ``unwanted`` domains only their terms are
     telling: wanted text has many languages and kinds, and one that lacks the
     terms of another is no worse."""
     known = labelled.where(F.col("domain").isin(domains)).join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -85,15 +91,15 @@ def term_weights(docs: DataFrame, labelled: DataFrame, domains: list[str], label
     difference = F.greatest(F.lit(0.0), F.lit(0.0), *[
         excess(F.col(f"n{k}"), size) for k, size in enumerate(sizes) if k in marked and 0 < size < total])
     telling = (counts.withColumn("difference", difference).where(F.col("difference") >= CLEAR_DIFFERENCE)
-               .orderBy(F.desc("difference"), "term").limit(TERMS).drop("difference").collect())
+               .orderBy("term").select(bucket_of(F.col("term")), "term", *[f"n{k}" for k in range(len(domains))]).collect())
     without = [log(size / total) if size else NEVER if total else 0.0 for size in sizes]
     weights = []
-    for term, *found in telling:
+    for bucket, term, *found in telling:
         # A domain of few labelled rows takes after all of them, or the terms it lacks would seem likely in it.
         usual = (sum(found) + 0.5) / (total + 1)
         chances = [(n + usual) / (size + 1) for n, size in zip(found, sizes, strict=True)]
         without = [weight + log(1 - chance) for weight, chance in zip(without, chances, strict=True)]
-        weights.append((term, [log(chance / (1 - chance)) for chance in chances]))
+        weights.append((bucket, term, [log(chance / (1 - chance)) for chance in chances]))
     return without, weights
 
 
@@ -101,14 +107,18 @@ def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
                labelled_rows: int = LABELLED_ROWS, unwanted: Collection[str] = UNWANTED) -> DataFrame:
     """``doc_id``, ``tokens`` and a column ``p0``, ``p1``... for the probability of each domain."""
     without, weights = term_weights(docs, labelled, domains, labelled_rows, unwanted)
-    names = F.lit([term for term, _ in weights]) if weights else F.array().cast("array<string>")
-    telling = F.filter("terms", lambda term: term.isin([term for term, _ in weights]))
-    rows = with_terms(docs).select("doc_id", "tokens", F.transform(
-        telling, lambda term: F.array_position(names, term).cast("int") - 1).alias("at"))
+    # Telling terms by bucket, so that a word is compared with a few of them only.
+    buckets: list[list[dict]] = [[] for _ in range(TERM_BUCKETS)]
+    for bucket, term, of_domains in weights:
+        buckets[bucket].append({"term": term, "weights": of_domains})
+    names = F.from_json(F.lit(dumps([[entry["term"] for entry in bucket] for bucket in buckets])), "array<array<string>>")
+    entries = F.from_json(F.lit(dumps(buckets)), "array<array<struct<term:string,weights:array<double>>>>")
+    telling = F.filter("terms", lambda term: F.array_contains(F.get(names, bucket_of(term)), term))
+    rows = with_terms(docs).select("doc_id", "tokens", F.transform(telling, lambda term: F.get(F.filter(
+        F.get(entries, bucket_of(term)), lambda entry: entry["term"] == term), F.lit(0))["weights"]).alias("found"))
 
     def evidence(domain: int) -> Column:
-        of_terms = F.lit([weight[domain] for _, weight in weights] or [0.0])
-        return F.aggregate("at", F.lit(without[domain]), lambda sum, at: sum + F.get(of_terms, at))
+        return F.aggregate("found", F.lit(without[domain]), lambda sum, weights: sum + F.get(weights, F.lit(domain)))
 
     scored = rows.select("doc_id", "tokens", *[evidence(k).alias(f"s{k}") for k in range(len(domains))])
     best = F.greatest(*[F.col(f"s{k}") for k in range(len(domains))], F.lit(-1e300))

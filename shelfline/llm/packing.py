@@ -24,6 +24,7 @@ from shelfline.llm.text import read
 END_OF_TEXT = 0
 SEQUENCE_LENGTH = 1024
 KNOWN_CHUNKS = 1 << 20
+LONGEST_KNOWN = 32  # characters; longer chunks rarely come again and would fill the memory
 CHUNKS_AT_ONCE = 1 << 16
 ROWS_AT_ONCE = 500
 SPACE_AFTER_BLANK = re.compile(r"\s ")
@@ -56,7 +57,11 @@ class ChunkEncoder:
         if len(self.known) + len(new) > KNOWN_CHUNKS:
             self.known, new = {}, list(set(chunks))
         self.known.update(zip(new, self.encode([" " + chunk for chunk in new]), strict=True))
-        return b"".join(map(self.known.__getitem__, chunks))
+        ids = b"".join(map(self.known.__getitem__, chunks))
+        for chunk in new:
+            if len(chunk) > LONGEST_KNOWN:
+                del self.known[chunk]
+        return ids
 
     def ids(self, text: str) -> bytes:
         if SPACE_AFTER_BLANK.search(text):

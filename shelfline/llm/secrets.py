@@ -10,6 +10,7 @@ the compressor beforehand.  Names, paths and prose add far less.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -76,11 +77,15 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def novel_spans(text: str, known: list[tuple[int, int, int]], compressor: Compressor) -> list[tuple[int, int, int]]:
-    """Incompressible strings in sensitive context that no known span overlaps."""
-    return [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-            if SENSITIVE.search(text, max(0, m.start() - CONTEXT), m.start())
-            and not any(start < m.end() and m.start() < end for start, _, end in known)
-            and compressor.novelty(text, m.start(), m.end()) >= NOVEL]
+    """Incompressible strings in sensitive context that no known span overlaps; ``known`` is in order."""
+    found, reach, waiting = [], 0, deque(known)
+    for match in CANDIDATE.finditer(text):
+        while waiting and waiting[0][0] < match.end():
+            reach = max(reach, waiting.popleft()[2])
+        if (reach <= match.start() and SENSITIVE.search(text, max(0, match.start() - CONTEXT), match.start())
+                and compressor.novelty(text, match.start(), match.end()) >= NOVEL):
+            found.append((match.start(), 3, match.end()))
+    return found
 
 
 def find_secrets(docs: DataFrame, dictionary: bytes = IDENTIFIERS) -> DataFrame:

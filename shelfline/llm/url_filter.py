@@ -47,14 +47,15 @@ class RuleIndex:
 
     @staticmethod
     def write(rules: dict[str, str], path: str) -> None:
-        """One file: sorted digests, where each text starts, the path lengths that occur, then the texts."""
+        """One file: sorted digests, where each text starts, the longest host and the path lengths that occur, then the texts."""
         ordered = sorted((xxh64_intdigest(rule), rule.encode(), verdict == BLOCK) for rule, verdict in rules.items())
         texts = [bytes([blocked]) + rule for _, rule, blocked in ordered]
         lengths = sorted({len(rule) - rule.index("/") for rule in rules})
+        longest_host = max((rule.index("/") for rule in rules), default=0)
         with open(path, "wb") as file:
             np.save(file, np.array([digest for digest, _, _ in ordered], np.uint64))
             np.save(file, np.cumsum([0, *map(len, texts)]).astype(np.int64))
-            np.save(file, np.array(lengths, np.int64))
+            np.save(file, np.array([longest_host, *lengths], np.int64))
             np.save(file, np.frombuffer(b"".join(texts), np.uint8))
 
     @cached_property
@@ -74,10 +75,13 @@ class RuleIndex:
 
     def look_up(self, urls: list[tuple[str, str]]) -> list[tuple[str | None, str | None]]:
         """The longest fitting rule and its verdict for each host and path."""
-        digests, starts, path_lengths, texts = self.arrays
+        digests, starts, (longest_host, *path_lengths), texts = self.arrays
         possible: list[tuple[int, str]] = []
         for row, (host, path) in enumerate(urls):
             beginnings = [path[:length] for length in path_lengths if length <= len(path)]
+            if len(host) > longest_host:  # no rule fits before the dot that leaves few enough characters
+                dot = host.find(".", len(host) - longest_host - 1)
+                host = host[dot + 1:] if dot >= 0 else ""
             while host and beginnings:
                 possible += [(row, host + beginning) for beginning in beginnings]
                 host = host.partition(".")[2]

@@ -30,7 +30,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts; rows that repeat id and text are one document."""
-    return of_ids(docs, exact_dedup.duplicate_groups(docs).where("kept")).dropDuplicates(["doc_id", "text"])
+    return exact_dedup.one_of_each(docs)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def sales_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     ordered by page number (missing numbers last), page_id and position.
 
     Cards are counted per page and the per-page counts get running offsets
-    in three bounded steps: over the distinct page numbers (one row each),
+    in three bounded steps: over the distinct page numbers (one row each, in buckets),
     over the pages sharing a number (bucketed by page_id, so a number held
     by very many pages is still split), and within each page by position."""
     kept = _kept_with_kind(spark, base_dir).where(F.col("kind") == "ranked").select("page_id", "page")
@@ -103,9 +103,7 @@ def sales_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     per_page = cards.groupBy("page_id", "page").agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_num", F.coalesce(F.col("page").cast("long"), F.lit(1 << 40)))
     per_number = per_page.groupBy("_num").agg(F.sum("_n").alias("_total"))
-    numbers_before = Window.orderBy("_num").rowsBetween(Window.unboundedPreceding, -1)
-    number_offsets = per_number.select("_num", F.coalesce(F.sum("_total").over(numbers_before),
-                                                          F.lit(0)).alias("_number_offset"))
+    number_offsets = running_offsets(per_number, "_num", "_total", out_col="_number_offset").drop("_total")
     page_offsets = running_offsets(per_page, "page_id", "_n", ["_num"], "_page_offset").join(
         number_offsets, "_num").select("page_id", (F.col("_number_offset") + F.col("_page_offset")).alias("_offset"))
     within = Window.partitionBy("page_id").orderBy("pos")
@@ -113,21 +111,22 @@ def sales_rank(spark: SparkSession, base_dir: str) -> DataFrame:
         "page_id", "pos", (F.col("_offset") + F.row_number().over(within)).cast("long").alias("rank"))
 
 
+def _titles(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    """The titles of the kept pages of one kind, with store B's publishers, without ranks."""
+    kept = _kept_with_kind(spark, base_dir).where(F.col("kind") == kind)
+    if kind == "ranked":
+        return extract_ranked_cards(spark, base_dir).join(kept.where("store = 'B'"), "page_id")
+    cards = extract_listing_cards(spark, base_dir).join(kept.where("store = 'B'"), "page_id")
+    years = X.year_listing(parsed_listings(spark, base_dir)).select("page_id", "pos", "title", "year", "page").join(
+        kept.select("page_id", "store", "kind"), "page_id")
+    return cards.select(years.columns).unionByName(years).withColumn("publisher", F.lit(None).cast("string"))
+
+
 def listing_titles(spark: SparkSession, base_dir: str) -> DataFrame:
-    kept = _kept_with_kind(spark, base_dir)
-    l_rows = X.year_listing(parsed_listings(spark, base_dir)).join(
-        kept.select("page_id", "store", "kind"), "page_id").select(
-        "page_id", "store", "kind", "year", "page", "pos", F.lit(None).cast("long").alias("rank"), "title",
-        F.lit(None).cast("string").alias("publisher"))
-    b_kept = kept.where(F.col("store") == "B")
-    b_listing = extract_listing_cards(spark, base_dir).join(b_kept.where(F.col("kind") == "listing"), "page_id")
-    b_listing = b_listing.select("page_id", "store", "kind", "year", "page", "pos",
-                                 F.lit(None).cast("long").alias("rank"), "title",
-                                 F.lit(None).cast("string").alias("publisher"))
-    ranked = extract_ranked_cards(spark, base_dir).join(b_kept.where(F.col("kind") == "ranked"), "page_id").join(
-        sales_rank(spark, base_dir), ["page_id", "pos"])
-    ranked = ranked.select("page_id", "store", "kind", "year", "page", "pos", "rank", "title", "publisher")
-    return l_rows.unionByName(b_listing).unionByName(ranked)
+    columns = ["page_id", "store", "kind", "year", "page", "pos", "rank", "title", "publisher"]
+    listed = _titles(spark, base_dir, "listing").withColumn("rank", F.lit(None).cast("long"))
+    ranked = _titles(spark, base_dir, "ranked").join(sales_rank(spark, base_dir), ["page_id", "pos"])
+    return listed.select(*columns).unionByName(ranked.select(*columns))
 
 
 def _csv_field(c) -> F.Column:
@@ -161,7 +160,9 @@ def _titles_per_page(spark: SparkSession, base_dir: str, rows: DataFrame) -> Dat
 
 
 def titles_per_page(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _titles_per_page(spark, base_dir, listing_titles(spark, base_dir))
+    """How many titles each listing page gave; pages without any have 0."""
+    titles = [_titles(spark, base_dir, kind).select("page_id") for kind in LISTING_KINDS]
+    return _titles_per_page(spark, base_dir, titles[0].unionByName(titles[1]))
 
 
 # ------------------------------------------------------------------ search and products

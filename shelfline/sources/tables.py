@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -13,6 +16,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from shelfline.sources.storage import list_files
+
 
 def _text_table(*names: str) -> StructType:
     return StructType([StructField("line_no", LongType(), False)] + [StructField(n, StringType()) for n in names])
@@ -132,24 +137,40 @@ def read_raw(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
     return read_table(spark, base_dir, RAW_TABLES[store])
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, line_breaks: bool = True) -> DataFrame:
     """Read semicolon-separated files with a header; cells may hold separators,
-    quotes and line breaks, and empty fields are null."""
+    quotes and, unless ``line_breaks`` is false, line breaks.  Empty fields are null.
+
+    Without line breaks in cells Spark cuts large files, so many tasks share one."""
     return spark.read.schema(schema).options(
-        header=True, sep=";", quote='"', escape='"', multiLine=True, enforceSchema=False).csv(path)
+        header=True, sep=";", quote='"', escape='"', multiLine=line_breaks, enforceSchema=False).csv(path)
+
+
+def with_broken_cells(spark: SparkSession, path: str) -> set[str]:
+    """The files below ``path`` in which a cell reaches over a line break: some line has an odd number of quotes."""
+    quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path).select("_metadata.file_path", (quotes % 2 == 1).alias("odd"))
+    return {unquote(row[0]) for row in lines.where("odd").select("file_path").distinct().collect()}
 
 
 def read_csv_records(spark: SparkSession, path: str, store: str) -> DataFrame:
     """One store's raw records from semicolon-separated files, with ``line_no``
     counting the records in the order of the files' names and their lines.
 
-    A file with line breaks in its cells is read by one task, so its records
-    have rising numbers; the files' sizes turn these into positions.  Large
-    collections should come as many files."""
+    Each task reads stretches of files, and the records of a stretch have
+    rising numbers; the sizes of the stretches before turn these into
+    positions.  Only a file with line breaks in its cells is a single stretch."""
     schema = SCHEMAS[RAW_TABLES[store]]
-    records = read_csv(spark, path, StructType(schema.fields[1:])).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"))
-    files = records.groupBy("_file").agg(F.min("_at").alias("_from"), F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
-    starts = files.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_from")).alias("_shift"))
-    return records.join(starts, "_file").select((F.col("_at") + F.col("_shift")).alias("line_no"), *schema.names[1:])
+    cells = StructType(schema.fields[1:])
+    broken = with_broken_cells(spark, path)
+    files = {kind: [file.path for file in list_files(spark, path) if (unquote(file.path) in broken) == kind] for kind in (True, False)}
+    parts = [read_csv(spark, some, cells, line_breaks) for line_breaks, some in files.items() if some]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    records = reduce(DataFrame.unionByName, [part.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at")) for part in parts])
+    stretches = records.groupBy("_file", "_start").agg(F.min("_at").alias("_from"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = stretches.select("_file", "_start", (F.coalesce(before, F.lit(0)) - F.col("_from")).alias("_shift"))
+    return records.join(shifts, ["_file", "_start"]).select((F.col("_at") + F.col("_shift")).alias("line_no"), *schema.names[1:])

@@ -1,5 +1,7 @@
 """Edge cases of inputs and reruns.  All rows are made up for the tests."""
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
 from shelfline.operators.mapping import map_formats
@@ -76,9 +78,26 @@ def test_author_credits_can_be_written(spark, odd, tmp_path):
 
 
 def test_suggested_genres_are_those_of_the_same_book(spark, monkeypatch):
-    columns = "store string, Title_Std string, Author_Std string, " + ", ".join(f"Genre{i} string" for i in range(1, 7))
+    columns = "store string, line_no long, Title_Std string, Author_Std string, " + ", ".join(f"Genre{i} string" for i in range(1, 7))
     rows = [("B", "t", "a", "Könyv", "Novel", "Crime", None, None, None), ("B", "u", "a", "Könyv", "Maps", None, None, None, None),
             ("C", "t", "a", "Carte", "Thriller", None, None, None, None), ("L", "x", "a", "Carte", "Thriller", None, None, None, None)]
+    rows = [(store, line, *rest) for line, (store, *rest) in enumerate(rows)]
     monkeypatch.setattr(analysis, "build_catalog", lambda *_: spark.createDataFrame(rows, columns))
     monkeypatch.setattr(analysis, "genre_mapping", lambda *_: spark.createDataFrame([], "key string, value string"))
-    assert [tuple(r) for r in analysis.suggest_genre_mappings(spark, "").collect()] == [("Thriller", "Novel > Crime", 1, 1.0, 1)]
+    assert [tuple(r) for r in analysis.suggest_genre_mappings(spark, "").collect()] == [
+        ("Thriller", "Novel > Crime", 1, 1.0, 1, analysis.SAME_BOOK)]
+
+
+def test_every_unmapped_genre_gets_a_suggestion(spark, odd):
+    known = {row["key"]: row["value"].strip() for row in catalog.genre_mapping(spark, odd).collect()}
+    shelves = [{row[f"Genre{level}"] for level in range(1, 7)} - {None, "Carte"}
+               for row in catalog.build_catalog(spark, odd).where("store != 'B'").collect()]
+    votes = defaultdict(Counter)
+    for shelf in shelves:
+        for name in shelf - set(known):
+            votes[name].update({known[other] for other in shelf & set(known)})
+    found = analysis.suggest_genre_mappings(spark, odd).collect()
+    assert {row["genre"] for row in found} == set(votes) == {name for shelf in shelves for name in shelf - set(known)}
+    for row in found:  # no book of another language has the same title, so the shelves decide
+        in_order = sorted(votes[row["genre"]].items(), key=lambda vote: (-vote[1], vote[0].encode()))
+        assert (row["suggested_path"], row["support"]) == in_order[row["rank"] - 1] and row["basis"] == analysis.SAME_SHELF

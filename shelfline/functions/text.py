@@ -1,19 +1,18 @@
 """Text cleaning and match keys as Column expressions.
 
-Everything here except the accent stripping runs inside the JVM.  Accent
-stripping needs Unicode NFKD decomposition, which Spark SQL lacks, so it is
-one Arrow-batched pandas UDF.
+Everything here runs inside the JVM.  Match keys need Unicode NFKD
+decomposition, which Spark SQL lacks, so a table of what each character leaves
+in a key is made from Python's Unicode data and becomes part of the query.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from functools import cache
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Characters that Unicode (and Python's str.strip) treats as white space,
 # including the information separators U+001C to U+001F.
@@ -21,6 +20,9 @@ WS = r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{202
 WS_CLASS = f"[{WS}]"
 _OUTER_WS = f"^{WS_CLASS}+|{WS_CLASS}+\\z"
 
+# No character beyond this one decomposes into letters or digits of a key.
+LAST_DECOMPOSED = 0x1FFFF
+
 # Whole-cell tokens that mean "missing" (the defaults of pandas' CSV reader),
 # compared case-sensitively after stripping.  The empty string is also missing.
 NULL_TOKENS = [
@@ -59,37 +61,30 @@ def strip_chars(c: Column | str, chars: str) -> Column:
     return F.btrim(col_of(c), F.lit(chars))
 
 
-def _strip_accents_one(s: str) -> str:
-    return "".join(ch for ch in unicodedata.normalize("NFKD", s) if unicodedata.category(ch) != "Mn")
-
-
-@F.pandas_udf(StringType())
-def strip_accents(s: pd.Series) -> pd.Series:
-    """NFKD-decompose and drop non-spacing marks (category Mn)."""
-    cache: dict[str, str] = {}
+def key_of_text(s: str) -> str:
+    """The match key of one Python string: decomposed (NFKD), lower case, only ASCII letters, digits and white space."""
+    return re.sub(r"[^a-z0-9\s]", "", unicodedata.normalize("NFKD", s).lower())
 
-    def one(v):
-        if v is None:
-            return None
-        r = cache.get(v)
-        if r is None:
-            r = cache[v] = _strip_accents_one(v)
-        return r
 
-    return s.map(one, na_action="ignore")
+@cache
+def letters_in_keys() -> tuple[dict[str, str], dict[str, str]]:
+    """What characters beyond ASCII leave in a match key: those that leave one letter, and those that leave several."""
+    found = {char: key_of_text(char) for char in map(chr, range(0x80, LAST_DECOMPOSED + 1))}
+    return ({char: key for char, key in found.items() if len(key) == 1 and key != char},
+            {char: key for char, key in found.items() if len(key) > 1})
 
 
 def match_key(c: Column | str) -> Column:
     """Accent-free, lower-case key keeping only ASCII letters, digits and white space.
 
     White space is neither collapsed nor trimmed, so 'Simon & Schuster' keys
-    to 'simon  schuster'.  NULL stays NULL.
+    to 'simon  schuster'.  NULL stays NULL.  ASCII text needs no look at its
+    letters; only text with ligatures, fractions and the like is taken apart.
     """
-    return F.regexp_replace(F.lower(strip_accents(col_of(c))), f"[^a-z0-9{WS}]", "")
-
-
-def key_of_text(s: str | None) -> str | None:
-    """The match key of one Python string, for tests and small helpers."""
-    if s is None:
-        return None
-    return re.sub(r"[^a-z0-9\s]", "", _strip_accents_one(s).lower())
+    text = col_of(c)
+    one, several = letters_in_keys()
+    spelled = F.str_to_map(F.lit(",".join(f"{char}:{key}" for char, key in several.items())), F.lit(","), F.lit(":"))
+    apart = F.array_join(F.transform(F.split(text, ""), lambda char: F.coalesce(F.try_element_at(spelled, char), char)), "")
+    plain = F.when(F.length(text) == F.octet_length(text), text).otherwise(F.translate(
+        F.when(text.rlike(f"[{''.join(several)}]"), apart).otherwise(text), "".join(one), "".join(one.values())))
+    return F.regexp_replace(F.lower(plain), f"[^a-z0-9{WS}]", "")

@@ -3,6 +3,9 @@
 Author names, titles, publishers and page snippets in these cases are made
 up for the tests."""
 
+import re
+import unicodedata
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +40,14 @@ def test_match_key(spark, text, key):
     assert one(spark, match_key, text) == key
 
 
+def test_match_keys_of_all_characters(spark):
+    texts = [f"É {chr(code)}x" for code in range(1, 0x30000) if not 0xD800 <= code < 0xE000]
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select("text", match_key("text").alias("key"))
+    for text, key in found.collect():
+        bare = "".join(char for char in unicodedata.normalize("NFKD", text) if unicodedata.category(char) != "Mn")
+        assert key == re.sub(r"[^a-z0-9\s]", "", bare.lower()), ascii(text)
+
+
 @pytest.mark.parametrize("raw,cleaned", [
     ("  x y \t", "x y"),
     (" 　N/A\x1c", None),

@@ -1,8 +1,8 @@
 """A quality classifier from two views of a document, trained together.
 
-One classifier sees the words of a text, the other only what is known of the
-document without reading it: source, language, sizes and how well it
-compresses.  In each round either one also learns from the documents of which
+One classifier sees the text: which words it has, how they are written and how
+often they repeat.  The other sees only what is known of the document without
+reading it: source, language and size.  In each round either one also learns from the documents of which
 the other is sure.  In the end both are calibrated on the labelled documents
 and combined.
 
@@ -31,28 +31,30 @@ STEPS = 6
 RIDGE = 1.0
 SOURCE_BUCKETS = 8
 LANGUAGE_BUCKETS = 4
+WORD_BUCKETS = 64
+WORD_WEIGHT = 8.0  # brings shares of words to the size of the other measures
 MARKS = "#*$%&|<>!?"
 
 View = np.ndarray
 
 
-def text_view(text: str) -> list[float]:
-    """Measures of the words: how many, how long, how varied, how written."""
-    words = text.split()
-    n, size = max(len(words), 1), max(len(text), 1)
+def text_view(text: str, compressor: ZstdCompressor) -> list[float]:
+    """Measures of the text: how many words, how long, how varied, how written, and the share of each bucket of hashed words."""
+    words, data = text.split(), text.encode()
+    n, size, lines = max(len(words), 1), max(len(text), 1), text.count("\n")
     distinct = len(set(words)) / n
     repeats = sum(map(str.__eq__, words, words[1:])) / n
     marks = sum(map(text.count, MARKS)) / n
     upper = sum(map(str.isupper, words)) / n
+    buckets = np.fromiter(map(zlib.crc32, data.lower().split()), np.int64) % WORD_BUCKETS
     return [1.0, log1p(len(words)) / 5, size / n / 10, distinct, distinct ** 2, repeats, min(marks, 3.0), upper,
-            text.count(".") / n, text.count(",") / n]
+            text.count(".") / n, text.count(",") / n, len(compressor.compress(data)) / max(len(data), 100),
+            log1p(lines) / 5, *(WORD_WEIGHT * np.bincount(buckets, minlength=WORD_BUCKETS) / n).tolist()]
 
 
-def page_view(text: str, source: str | None, lang: str | None, compressor: ZstdCompressor) -> list[float]:
-    """What is known of the document besides its words."""
-    data = text.encode()
-    view = [1.0, log1p(len(data)) / 10, len(compressor.compress(data)) / max(len(data), 100),
-            log1p(text.count("\n")) / 5, len(data) / (text.count("\n") + 1) / 1000]
+def page_view(size: int, source: str | None, lang: str | None) -> list[float]:
+    """What is known of the document without reading it."""
+    view = [1.0, log1p(size) / 10]
     for value, buckets in ((source, SOURCE_BUCKETS), (lang, LANGUAGE_BUCKETS)):
         known = [0.0] * buckets
         if value is not None:
@@ -68,11 +70,11 @@ def features(docs: DataFrame) -> DataFrame:
         compressor = ZstdCompressor(level=1)
         for batch in batches:
             texts = [text.as_py() or "" for text in batch["text"]]
-            pages = zip(texts, batch["source"].to_pylist(), batch["lang"].to_pylist(), strict=True)
+            pages = zip(map(len, texts), batch["source"].to_pylist(), batch["lang"].to_pylist(), strict=True)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
-                "words": pa.array([text_view(text) for text in texts], pa.list_(pa.float64())),
-                "page": pa.array([page_view(*page, compressor) for page in pages], pa.list_(pa.float64()))})
+                "words": pa.array([text_view(text, compressor) for text in texts], pa.list_(pa.float64())),
+                "page": pa.array([page_view(*page) for page in pages], pa.list_(pa.float64()))})
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        *[F.col(name).cast("string").alias(name) for name in ("text", "source", "lang")])
@@ -144,7 +146,7 @@ def classify(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> DataFr
     known = labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max("label").cast("double").alias("label"))
     table = stored(features(docs).join(known, "doc_id", "left"), "quality_views")
-    empty_text, empty_page = len(text_view("")), len(page_view("", None, None, ZstdCompressor(level=1)))
+    empty_text, empty_page = len(text_view("", ZstdCompressor())), len(page_view(0, None, None))
     words = fit(table, lambda words, page, label: (words, label), empty_text)
     page = fit(table, lambda words, page, label: (page, label), empty_page)
     for _ in range(rounds):
@@ -153,7 +155,7 @@ def classify(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> DataFr
         page = fit(table, lambda w, p, label, other=by_words: (p, taught(label, chance(w, other))), empty_page)
 
     def margins(w: View, p: View) -> View:
-        return np.stack([np.ones(len(w)), np.clip(w @ words, -30, 30) / 10, np.clip(p @ page, -30, 30) / 10], 1)
+        return np.stack([np.ones(len(w)), np.clip(w @ words, -30, 30), np.clip(p @ page, -30, 30)], 1)
 
     together = fit(table, lambda w, p, label: (margins(w, p), label), 3)
 

@@ -3,11 +3,14 @@
 An Aho-Corasick automaton lists every vocabulary piece inside a word.  Going
 through them by where they end, the best score of each beginning of the word
 is carried along with its number of pieces, so no path has to be walked back.
+White space counts like the tokenizer counts it: a space belongs to the word
+after it, runs of spaces are pieces of their own, and line breaks are bytes.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -21,6 +24,8 @@ from shelfline.llm.text import read
 from shelfline.llm.words import WordTable
 
 WORD_START = "▁"
+# No piece reaches over a line break, or from one word into the spaces before the next.
+WORD = re.compile(f"\n|{WORD_START}*[^{WORD_START}\n]+|{WORD_START}+")
 UNKNOWN_PENALTY = 10.0  # an unknown character scores this much below the worst piece
 
 
@@ -46,9 +51,8 @@ class PieceCounter:
         automaton.make_automaton()
         return automaton
 
-    def count(self, word: str) -> tuple[int]:
-        """The number of tokens of a word, its start marked."""
-        marked = WORD_START + word
+    def count(self, marked: str) -> tuple[int]:
+        """The number of tokens of a word with the marks before it."""
         by_end: list[list] = [[] for _ in marked]
         if self.scores:
             for end, match in self.matches.iter(marked):
@@ -66,6 +70,11 @@ class PieceCounter:
         return (pieces[-1],)
 
 
+def marked_words(text: str) -> list[str]:
+    """The words of a text, every space written as a mark and one more before the text."""
+    return WORD.findall(WORD_START + text.replace(" ", WORD_START)) if text else []
+
+
 def piece_scores(model_file: str) -> dict[str, float]:
     """The text pieces of a vocabulary file and their scores."""
     model = SentencePieceProcessor(model_file=model_file)
@@ -76,19 +85,20 @@ def piece_scores(model_file: str) -> dict[str, float]:
 def count_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
     """The number of words and tokens of every row of ``docs`` (``doc_id``, ``text``).
 
-    ``scores`` gives each piece of the vocabulary its score.  Texts are cut
-    into words at white space, and every word into pieces.  Returns
-    ``doc_id``, ``n_words`` and ``n_tokens``, both 0 for a null or blank text.
+    ``scores`` gives each piece of the vocabulary its score.  No piece may hold
+    a line break, or a mark after another character.  Returns ``doc_id``,
+    ``n_words`` (separated by white space) and ``n_tokens`` (white space
+    included), both 0 for a null or empty text.
     """
     table = docs.sparkSession.sparkContext.broadcast(WordTable(PieceCounter(scores).count, 1))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, n_tokens = [], []
-            for text in batch["text"]:
-                words = (text.as_py() or "").split()
-                n_words.append(len(words))
-                n_tokens.append(int(table.value.total(words)[0]))
+            for value in batch["text"]:
+                text = value.as_py() or ""
+                n_words.append(len(text.split()))
+                n_tokens.append(int(table.value.total(marked_words(text))[0]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": pa.array(n_words, pa.int64()),
                                    "n_tokens": pa.array(n_tokens, pa.int64())})
 

@@ -24,7 +24,7 @@ from shelfline.llm.text import read, stored, whole
 LEAST_DOCUMENTS = 3  # in a language, for a term to be kept
 TOP_TERMS = 200
 TERMS_TOGETHER = 4096  # terms in one part of a vocabulary, about
-COUNTS_AT_ONCE = 1 << 19  # counts that a task holds before it passes them on
+COUNTS_AT_ONCE = 1 << 20  # counts that a task holds before it passes them on
 
 # Every byte that is no part of a term becomes a space; A-Z become lower case.
 TERM_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256)).lower()
@@ -76,9 +76,10 @@ def kept_terms(counts: DataFrame, least_documents: int) -> DataFrame:
 
     The empty term of every language stays too.  Rows are dealt by term once;
     adding up by source and then by language needs no further shuffle."""
-    in_source = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # The term leads the keys, since sorting compares the start of the first one and few languages differ.
+    in_source = counts.repartition("term", "lang").groupBy("term", "lang", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     return (
-        in_source.groupBy("lang", "term")
+        in_source.groupBy("term", "lang")
         .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("sources"))
         .where((F.col("docs") >= least_documents) | (F.col("term") == "")).drop("docs")
     )
@@ -140,8 +141,8 @@ def source_arrays(kept: DataFrame, groups: DataFrame) -> DataFrame:
         (F.count(F.lit(1)).over(of_part) - 1).alias("part_terms"))
     used = numbered.select("lang", "part", "part_terms", "id", F.inline("sources")).join(groups, ["lang", "source"])
     of_term = F.when(F.col("id") > 0, F.struct("id", chance(F.col("n"), F.col("total")).alias("chance")))
-    arrays = used.groupBy("lang", "part", "source").agg(
-        F.first("part_terms").alias("part_terms"), F.first("total").alias("total"), F.array_sort(F.collect_list(of_term)).alias("terms"))
+    arrays = used.groupBy("part", "lang", "source").agg(
+        F.first("part_terms").alias("part_terms"), F.first("total").alias("total"), F.sort_array(F.collect_list(of_term)).alias("terms"))
     return arrays.select(
         "lang", "part", "part_terms", "source", F.col("terms.id").alias("ids"), F.col("terms.chance").alias("chances"),
         F.when(F.col("total") > 0, chance(F.lit(0).cast("long"), F.col("total"))).otherwise(F.lit(1)).alias("other"))

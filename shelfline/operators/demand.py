@@ -3,6 +3,11 @@ ranking, and estimates for stores that publish no ranking."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +16,9 @@ from shelfline.operators.ids import running_offsets
 FIGURES = ["Price", "Reviews", "Score", "Number_Of_Pages", "year"]
 EVERY_GENRE = "*"  # genre names are marked with "=", so none can equal it
 REVIEW_BANDS = 10
+DRIVERS = ["price", "pages", "year"]
+ALIKE = 1e-10  # drivers whose correlation matrix has a smaller eigenvalue can't be told apart
+EXACT = 1e-12  # share of the reviews' variance below which what a fit leaves is rounding
 FULL_TRUST = 20  # books of a genre and review band that weigh as much as the band over all genres
 
 
@@ -95,3 +103,44 @@ def estimate_demand(books: DataFrame, ranked: DataFrame) -> DataFrame:
     return review_band(books).join(bands, "band", "left").join(genres, ["band", "First_Genre"], "left").select(
         "ID", "store", "Title", "Author", "First_Genre", "Reviews", basis.alias("basis"),
         ((F.coalesce("_sum", F.lit(0.0)) + FULL_TRUST * nearest) / (basis + FULL_TRUST)).alias("demand"))
+
+
+def weigh_drivers(moments: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Least-squares weights of :data:`DRIVERS` from each store's sums of products."""
+    for stores in moments:
+        rows = []
+        for _, store in stores.iterrows():
+            def sums(left: list[str], right: list[str]) -> np.ndarray:
+                return np.array([[store[f"{a}_{b}" if f"{a}_{b}" in store else f"{b}_{a}"] for b in right] for a in left])
+
+            inner, outer, total = sums(DRIVERS, DRIVERS), sums(DRIVERS, ["reviews"])[:, 0], store["reviews_reviews"]
+            freedom = store["books"] - store["genres"] - len(DRIVERS)
+            weights = t_values = [None] * len(DRIVERS)
+            scale = np.sqrt(np.diag(inner))
+            if freedom >= 1 and scale.all() and np.linalg.eigvalsh(inner / np.outer(scale, scale))[0] > ALIKE:
+                inverse = np.linalg.inv(inner / np.outer(scale, scale)) / np.outer(scale, scale)
+                weights = inverse @ outer
+                left_over = total - weights @ outer
+                if left_over > EXACT * total:
+                    t_values = weights / np.sqrt(np.diag(inverse) * left_over / freedom)
+            rows += [(store["store"], name, store["books"], weight, t) for name, weight, t in zip(DRIVERS, weights, t_values)]
+        yield pd.DataFrame(rows, columns=["store", "factor", "books", "coefficient", "t_value"])
+
+
+def demand_drivers(books: DataFrame) -> DataFrame:
+    """How much price, length and age each go along with readers' interest, among books of one genre.
+
+    Per store, ln(1 + Reviews) is explained by ln(Price), ln(Number_Of_Pages)
+    and the publishing year, with a level of its own for each genre.  Genres
+    are summed up to their variances first, which takes their levels out, so
+    the fit itself sees one row per store.  The weights are NULL where the
+    books don't determine them, ``t_value`` also where nothing is left over."""
+    known = books.where("Reviews >= 0 and Price > 0 and Number_Of_Pages > 0").select(
+        "store", "First_Genre", F.log1p(F.col("Reviews").cast("double")).alias("reviews"), F.log("Price").alias("price"),
+        F.log(F.col("Number_Of_Pages").cast("double")).alias("pages"), publishing_year().cast("double").alias("year")).where("year is not null")
+    pairs = list(combinations_with_replacement([*DRIVERS, "reviews"], 2))
+    genres = known.groupBy("store", "First_Genre").agg(
+        F.count(F.lit(1)).alias("n"), *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs])
+    stores = genres.groupBy("store").agg(F.sum("n").alias("books"), F.count(F.lit(1)).alias("genres"),
+                                         *[F.sum(F.col("n") * F.col(f"{a}_{b}")).alias(f"{a}_{b}") for a, b in pairs])
+    return stores.mapInPandas(weigh_drivers, "store string, factor string, books long, coefficient double, t_value double")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators import extraction as X
 from shelfline.operators.dedupe import DEDUPE_KEYS, first_per_key
+from shelfline.operators.history import field_shares
 from shelfline.operators.ids import running_offsets
 from shelfline.plans.matching import matched_requests
 from shelfline.plans.materialize import materialized
@@ -225,6 +226,22 @@ def gate_records(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return res
 
 
+PAGE_FACTS = ["page_id", "request_id", "page", "rank", "year"]  # columns that don't come from the page's markup
+
+
+def extraction_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Week by week, the share of each store's product pages on which each field is found.
+
+    A field that suddenly is found less often points to a changed page layout."""
+    pages = parsed_products(spark, base_dir).select("page_id", "store", "fetched_at")
+    shares = []
+    for store, extract in {"B": extract_product_b, "C": extract_product_c, "L": extract_product_l}.items():
+        records = extract(spark, base_dir)
+        fields = [name for name in records.columns if name not in PAGE_FACTS]
+        shares.append(field_shares(pages.where(F.col("store") == store), records, fields))
+    return reduce(DataFrame.unionByName, shares)
+
+
 def matched_records(spark: SparkSession, base_dir: str, store: str, matched: DataFrame) -> DataFrame:
     """One store's raw records from product pages whose ``request_id`` is in
     ``matched``.  ``accepted`` is false for incomplete records of retries;

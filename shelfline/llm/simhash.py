@@ -15,7 +15,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.text import read, stored
@@ -65,15 +65,28 @@ def block_masks(distance: int) -> list[int]:
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
-def close_pairs(distinct: DataFrame, distance: int = 3) -> DataFrame:
-    """Pairs ``a < b`` of the distinct ``bits`` that differ in at most ``distance`` bits."""
+def links(distinct: DataFrame, distance: int = 3) -> DataFrame:
+    """Pairs ``a``, ``b`` of the distinct ``bits`` that differ in at most
+    ``distance`` bits, as many as it takes to connect all that are so close.
+
+    Fingerprints that agree on a choice of blocks meet in one bucket.  Those
+    close to the bucket's smallest one are linked to it and need no comparison
+    with each other, so a large group of near copies gives one pair for each
+    member; only the others are compared with the whole bucket."""
     choices = F.array(*[F.struct(F.lit(i).alias("choice"), F.col("bits").bitwiseAND(F.lit(mask)).alias("value"))
                         for i, mask in enumerate(block_masks(distance))])
     blocks = distinct.select("bits", F.inline(choices))
-    left = blocks.select("choice", "value", F.col("bits").alias("a"))
-    right = blocks.select("choice", "value", F.col("bits").alias("b"))
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
-    return left.join(right, ["choice", "value"]).where(near).select("a", "b").distinct()
+    first = blocks.groupBy("choice", "value").agg(F.min("bits").alias("first"), F.count(F.lit(1)).alias("size"))
+
+    def close(a: str, b: str) -> Column:
+        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= distance
+
+    met = blocks.join(first.where("size > 1"), ["choice", "value"]).withColumn("near", close("bits", "first"))
+    stars = met.where("near and bits != first").select(F.col("first").alias("a"), F.col("bits").alias("b"))
+    far = met.where("not near").select("choice", "value", F.col("bits").alias("a"))
+    others = met.select("choice", "value", F.col("bits").alias("b"), "near")
+    rest = far.join(others, ["choice", "value"]).where((F.col("near") | (F.col("a") < F.col("b"))) & close("a", "b"))
+    return stars.unionByName(rest.select("a", "b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
@@ -88,7 +101,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3)
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    pairs = stored(close_pairs(distinct, distance), "close_fingerprints")
+    pairs = stored(links(distinct, distance), "close_fingerprints")
     members = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("a").alias("group")),
                                             F.struct(F.col("b").alias("node"), F.col("a").alias("group")))))
     linked = members.select("node").distinct()

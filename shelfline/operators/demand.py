@@ -105,6 +105,23 @@ def estimate_demand(books: DataFrame, ranked: DataFrame) -> DataFrame:
         ((F.coalesce("_sum", F.lit(0.0)) + FULL_TRUST * nearest) / (basis + FULL_TRUST)).alias("demand"))
 
 
+def estimate_accuracy(ranked: DataFrame) -> DataFrame:
+    """How well :func:`estimate_demand` ranks books whose place is known.
+
+    A fifth of the ranked books, chosen by a hash of their ID, is held out and
+    estimated from the others.  Returns one row: the held-out books and
+    Spearman's correlation of their estimates with selling well, 1 at best, 0
+    for a useless estimate and NULL where all are alike."""
+    held = F.pmod(F.xxhash64("ID"), F.lit(5)) == 0
+    found = estimate_demand(ranked.where(held), ranked.where(~held)).select("ID", "demand").join(
+        ranked.select("ID", "rank"), "ID").withColumn("_all", F.lit(""))
+    for value in ["demand", "rank"]:
+        found = found.join(mean_positions(found, ["_all"], value), ["_all", value])
+    x, y = F.col("demand_position"), -F.col("rank_position")
+    return found.agg(F.count(F.lit(1)).alias("books"),
+                     F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("correlation"))
+
+
 def weigh_drivers(moments: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Least-squares weights of :data:`DRIVERS` from each store's sums of products."""
     for stores in moments:

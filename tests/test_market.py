@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.operators import segments
-from shelfline.operators.demand import demand_drivers
+from shelfline.operators.demand import demand_drivers, estimate_accuracy
 from shelfline.operators.history import field_shares, product_versions
 from shelfline.plans import books, catalog, pages
 
@@ -54,6 +54,20 @@ def test_old_figures_start_a_new_version(spark):
         ("C0", 1, 1, 1, None), ("C0", 2, 1, 2, 10), ("C0", 3, 2, None, 10)]
 
 
+def test_accuracy_of_demand_estimates(spark, odd):
+    columns = "ID string, store string, Title string, Author string, First_Genre string, Reviews long, rank long"
+
+    def books_of(rank):
+        return spark.createDataFrame([(f"B{i}", "B", "t", "a", "g", 500 - i, rank(i)) for i in range(500)], columns)
+
+    found = estimate_accuracy(books_of(lambda i: i + 1)).first()
+    assert 50 < found["books"] < 150 and found["correlation"] > 0.9
+    assert estimate_accuracy(books_of(lambda i: 500 - i)).first()["correlation"] > 0.9  # learned from the ranks, whatever they favour
+    assert estimate_accuracy(books_of(lambda i: 1)).first()["correlation"] is None
+    real = books.demand_estimate_accuracy(spark, odd).first()
+    assert real["books"] > 0 and -1 <= real["correlation"] <= 1
+
+
 def fitted(rows):
     """Coefficients and t values of ordinary least squares with a column for each genre."""
     x = np.column_stack([np.log(rows["Price"]), np.log(rows["Number_Of_Pages"]), rows["year"],

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+from shelfline.session import fresh_dir
+
 
 class StoredFile(NamedTuple):
     path: str
@@ -20,6 +24,17 @@ def _storage(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return at.getFileSystem(sc._jsc.hadoopConfiguration()), at
 
 
+@contextmanager
+def passing_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder under the work folder that is removed at the end of the block, with all that was written there."""
+    made = fresh_dir(spark, name)
+    try:
+        yield made
+    finally:
+        storage, at = _storage(spark, made)
+        storage.delete(at, True)
+
+
 def list_files(spark: SparkSession, path: str) -> list[StoredFile]:
     """The data files at or below ``path`` by name; none if there is no such path.
 

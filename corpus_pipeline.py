@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import exact_dedup, language, mixing, packing, simhash
-from shelfline.llm.text import read, stored
+from shelfline.llm.text import passing_tables, read, stored
+from shelfline.session import fresh_dir
+from shelfline.sources.sinks import write_and_read
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -60,8 +62,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed sequences of the documents in ``sf_dir``, every stage's table written and read again."""
+    """The packed sequences of the documents in ``sf_dir``, every stage's table written and read again.
+
+    Only the last table stays in the work folder; the copies of the documents
+    between the stages are removed when it is written, or when a stage fails."""
     table = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        table = stored(stage(spark, table, sf_dir), name.replace(" ", "_"))
-    return table
+    *earlier, (last_name, last) = STAGES
+    with passing_tables(spark, "corpus_pipeline"):
+        for name, stage in earlier:
+            table = stored(stage(spark, table, sf_dir), name.replace(" ", "_"))
+        return write_and_read(spark, last(spark, table, sf_dir), fresh_dir(spark, last_name))

@@ -14,6 +14,7 @@ from collections.abc import Collection
 from functools import reduce
 from json import dumps
 from math import log
+from warnings import warn
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,7 +148,7 @@ def document_rate(rows: DataFrame, weights: list[float], limited: list[bool], mo
     """The rate of a row of ``posteriors``, between 0 and ``most``, as an expression over its probabilities.
 
     If all rows have the same probabilities no rates can change the mixture,
-    and each stays 1."""
+    and each stays 1.  Warns if ``ROUNDS`` steps don't settle the rates."""
     chances = [F.col(f"p{k}") for k in range(len(weights))]
     groups = stored(rows.groupBy(*chances).agg(F.sum("tokens").alias("tokens")), "domain_posteriors")
     rate = F.lit(1.0)
@@ -170,6 +171,8 @@ def document_rate(rows: DataFrame, weights: list[float], limited: list[bool], mo
         slope = reduce(Column.__add__, [p * step for p, step in zip(chances, steps, strict=True)])
         rate = F.least(F.lit(most), F.greatest(F.lit(0.0), rate - slope))
         reached, before = totals(), reached
+    else:
+        warn(f"the rates still changed after {ROUNDS} steps: {reached} tokens of the domains, {targets} wanted", stacklevel=3)
     return rate
 
 

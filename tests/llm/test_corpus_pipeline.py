@@ -1,6 +1,9 @@
 """Every stage on odd rows, which are made up for the test."""
 
+import os
+
 import corpus_pipeline
+from shelfline.session import work_dir
 
 
 def test_stages_keep_the_columns_and_one_of_each_text(spark, tmp_path):
@@ -16,3 +19,12 @@ def test_stages_keep_the_columns_and_one_of_each_text(spark, tmp_path):
         left.append(sorted((row["doc_id"] or 0) for row in docs.collect()))
     assert left[0] == [0, 1, 2, 2, 5] and left[1] == left[2] == [0, 2, 5]
     assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).where("doc_id = 5").count() > 0
+
+
+def test_a_run_leaves_its_last_table_only(spark, sf001):
+    folder = work_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    packed = corpus_pipeline.run(spark, sf001)
+    left = [name for name in set(os.listdir(folder)) - before if "-" in name and not name.startswith("rdd-")]
+    assert [name.split("-")[0] for name in left] == ["packing"]
+    assert packed.where("length > 0").count() == packed.count() > 0

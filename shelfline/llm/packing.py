@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ LONGEST_KNOWN = 32  # characters; longer chunks rarely come again and would fill
 CHUNKS_AT_ONCE = 1 << 16
 ROWS_AT_ONCE = 500
 SPACE_AFTER_BLANK = re.compile(r"\s ")
+SPACE_IN_PIECE = "Ġ"  # how byte-level vocabularies write a space
 
 
 class ChunkEncoder:
@@ -41,6 +43,7 @@ class ChunkEncoder:
         self.tokenizer_json = tokenizer_json
         self.tokenizer: Tokenizer | None = None
         self.known: dict[str, bytes] = {}
+        self.opens = np.zeros(0, bool)  # whether the piece of each id starts with a space
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -48,15 +51,30 @@ class ChunkEncoder:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
             self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+            vocabulary = self.tokenizer.get_vocab()
+            self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.opens[[id for piece, id in vocabulary.items() if piece.startswith(SPACE_IN_PIECE)]] = True
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in encoded]
 
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk and a space before it.
+
+        They are encoded as one text, which takes half the time, and cut where a piece starts with a space."""
+        if not chunks:
+            return []
+        ids = self.encode([" " + " ".join(chunks)])[0]
+        starts = np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")])
+        if len(starts) != len(chunks):  # a vocabulary that writes spaces otherwise
+            return self.encode([" " + chunk for chunk in chunks])
+        return [ids[start:end] for start, end in pairwise([*(4 * starts).tolist(), len(ids)])]
+
     def after_space(self, chunks: list[str]) -> bytes:
-        """The ids of chunks that each follow a space, the space included."""
+        """The ids of chunks that each follow a space, the space included; none may end with white space."""
         new = list(set(chunks).difference(self.known))
         if len(self.known) + len(new) > KNOWN_CHUNKS:
             self.known, new = {}, list(set(chunks))
-        self.known.update(zip(new, self.encode([" " + chunk for chunk in new]), strict=True))
+        self.known.update(zip(new, self.encode_chunks(new), strict=True))
         ids = b"".join(map(self.known.__getitem__, chunks))
         for chunk in new:
             if len(chunk) > LONGEST_KNOWN:
@@ -67,8 +85,11 @@ class ChunkEncoder:
         if SPACE_AFTER_BLANK.search(text):
             return self.encode([text])[0]
         first, *rest = text.split(" ")
+        # Only the last chunk may end with white space; it then stays out of the others' text.
+        last = [" " + rest.pop()] if rest and text[-1].isspace() else []
+        opening, *closing = self.encode([first, *last])
         parts = [self.after_space(rest[at:at + CHUNKS_AT_ONCE]) for at in range(0, len(rest), CHUNKS_AT_ONCE)]
-        return b"".join([*self.encode([first]), *parts])
+        return b"".join([opening, *parts, *closing])
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_LENGTH) -> list[int]:

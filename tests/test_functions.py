@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import halve_and_round1, to_amount, to_count
-from shelfline.functions.text import clean, match_key
+from shelfline.functions.text import clean, letters_in_keys, match_key, spans_of_several
 from shelfline.operators.extraction import assemble_price, listing_coordinates, rating_text, split_spec
 from shelfline.operators.standardize import (
     clean_author_b,
@@ -48,6 +48,13 @@ def test_match_keys_of_all_characters(spark):
         assert key == re.sub(r"[^a-z0-9\s]", "", bare.lower()), ascii(text)
 
 
+def test_few_spans_find_characters_of_several_letters():
+    # Every character of every text is compared with each span.
+    found = re.compile(re.sub(r"\\x\{([0-9A-F]+)\}", lambda code: re.escape(chr(int(code[1], 16))), spans_of_several()))
+    assert all(found.match(char) for char in letters_in_keys()[1])
+    assert spans_of_several().count("-") < 20 and not found.search("Árvíztűrő – „tükörfúrógép” Ștefan")
+
+
 @pytest.mark.parametrize("raw,cleaned", [
     ("  x y \t", "x y"),
     (" 　N/A\x1c", None),

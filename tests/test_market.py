@@ -126,6 +126,21 @@ def test_book_segments(spark, odd):
     assert profiles["books"].to_dict() == Counter(rows["segment"])
 
 
+def test_segments_of_many_books(spark, monkeypatch):
+    # Made-up figures, all different.
+    books = spark.range(5000).select(F.concat(F.lit("C"), "id").alias("ID"), F.lit("C").alias("store"), *[
+        F.exp(F.randn(seed) + 5 + 3 * (F.col("id") % kinds)).alias(name) for seed, (name, kinds) in enumerate([("Price", 3), ("Reviews", 2), ("Number_Of_Pages", 1)])],
+        F.rand(9).alias("Score")).localCheckpoint()
+    def cost():
+        found = segments.segment_books(books).toPandas()
+        groups = found.groupby("segment")[list(segments.FIGURES)]
+        assert len(groups) == segments.SEGMENTS
+        return ((found[list(segments.FIGURES)] - groups.transform("mean")) ** 2).to_numpy().sum()
+    direct = cost()
+    monkeypatch.setattr(segments, "MANY", 1000)
+    assert cost() < 1.05 * direct
+
+
 @pytest.mark.parametrize("kinds", [0, 1, 4, 6, 7])
 def test_segments_of_few_kinds_of_books(spark, kinds):
     rows = [(f"B{i}", "B", float(10 ** (i % kinds)), i % kinds, 100, 4.0) for i in range(kinds * 50)]

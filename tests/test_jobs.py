@@ -335,6 +335,21 @@ def test_near_duplicates_against_all_pairs(spark):
     assert len(got) >= 0.95 * len(truth)
 
 
+def test_near_duplicates_of_short_texts_are_complete(spark):
+    # Each second text lacks one of five words: a similarity of exactly 0.8.
+    pairs = [(f"a{i} b{i} c{i} d{i}", f"a{i} b{i} c{i} d{i} e{i}") for i in range(5000)]
+    # These share four of six words and must not be compared with each other.
+    apart = [f"one two three four x{i}" for i in range(3000)]
+    # Long texts that differ in 3 of 15 words, one of them with 12 words.
+    words = [f"w{i:02d}" for i in range(15)]
+    pairs.append((" ".join(words[:12]), " ".join(words)))
+    df = spark.createDataFrame([("S", t) for t in [*sum(pairs, ()), *apart]], "store string, t string")
+    found = near_duplicates(df, "t", "store", 0.8)
+    assert {(r.a, r.b, r.similarity) for r in found.collect()} == {(a, b, 0.8) for a, b in pairs}
+    # Nothing as large as the texts with all their hashes is sent to every task.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_genre_model_beats_majority(spark, sf01):
     pred = analysis.genre_from_title(spark, sf01).collect()
     train = catalog.standardize_store_b(spark, sf01).where(

@@ -9,6 +9,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.functions.genres import category_id
 from shelfline.functions.numbers import halve_and_round1, to_amount, to_count
 from shelfline.functions.text import clean, letters_in_keys, match_key, spans_of_several
 from shelfline.operators.extraction import assemble_price, listing_coordinates, rating_text, split_spec
@@ -182,3 +183,11 @@ def test_marked_pairs(spark):
     df = spark.createDataFrame(rows, "line_no long, line string")
     got = sorted(tuple(r) for r in parse_marked_pairs(df).collect())
     assert got == [(0, "Költészet", "Szépirodalom, Költészet"), (3, "Dráma", "Tudomány")]
+
+
+def test_category_id_drops_signs_of_all_levels_at_once(spark):
+    levels = spark.createDataFrame([("Könyv", "Kert & otthon", None, "- ! -")], "a string, b string, c string, d string")
+    ids = levels.select(category_id(["a", "b", "c", "d"]), category_id(["a", "b", "c", "d"], leaf_first=False), category_id(["c", "d"]))
+    assert tuple(ids.first()) == ("KertKönyv", "KönyvKert", None)
+    # A pattern for each level would take most of the time.
+    assert levels.select(category_id(["a", "b", "c", "d"]).alias("id"))._jdf.queryExecution().analyzed().toString().count("regexp_replace(") <= 2

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfline.operators.mapping import map_formats
@@ -10,7 +11,7 @@ from shelfline.plans import analysis, catalog, records
 from shelfline.plans.materialize import materialized
 from shelfline.sources.feeds import csv_fields
 from shelfline.sources.sinks import write_csv
-from shelfline.sources.tables import read_csv
+from shelfline.sources.tables import read_csv, spread
 from shelfline.streaming.jobs import page_counts
 
 
@@ -101,3 +102,26 @@ def test_every_unmapped_genre_gets_a_suggestion(spark, odd):
     for row in found:  # no book of another language has the same title, so the shelves decide
         in_order = sorted(votes[row["genre"]].items(), key=lambda vote: (-vote[1], vote[0].encode()))
         assert (row["suggested_path"], row["support"]) == in_order[row["rank"] - 1] and row["basis"] == analysis.SAME_SHELF
+
+
+@pytest.mark.parametrize("row_groups", [1, 3])
+def test_rows_of_few_row_groups_are_spread(spark, tmp_path, row_groups):
+    cores = spark.sparkContext.defaultParallelism
+    path = str(tmp_path / "records")
+    spark.range(0, 40_000 * cores, 1, row_groups).select(F.sha2(F.col("id").cast("string"), 256).alias("text")).write.parquet(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")  # so that the files have more splits than there are cores
+    try:
+        read = spark.read.parquet(path)
+        assert read.rdd.getNumPartitions() > cores
+        sizes = [row["count"] for row in spread(read).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 40_000 * cores
+        assert max(sizes) < 2 * 40_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_evenly_read_rows_are_not_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 1000 * cores, 1, cores).write.parquet(str(tmp_path / "even"))
+    read = spark.read.parquet(str(tmp_path / "even"))
+    assert spread(read) is read
